@@ -108,11 +108,59 @@ class Fills:
         return Fills(dict(d["medians"]), dict(d["modes"]), dict(d.get("missing", {})))
 
 
-def fit_fills(coerced: DataFrame, approximate: bool = False) -> Fills:
+MAX_CATEGORIES = 100_000
+
+
+def text_value_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Counts of each non-null value of each text feature, as a local table. These are
+    categorical columns, so the table is bounded by their category counts (checked)."""
+    counts = (_unpivot(df, cols, "string").filter(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    rows = counts.limit(MAX_CATEGORIES + 1).collect()
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError("text features have too many distinct values to treat as categories")
+    out: dict[str, dict[str, int]] = {c: {} for c in cols}
+    for r in rows:
+        out[r["column"]][r["value"]] = int(r["n"])
+    return out
+
+
+def mode_of(counts: dict[str, int]) -> str | None:
+    """Most frequent value, ties to the smallest in byte order."""
+    if not counts:
+        return None
+    return min(counts, key=lambda v: (-counts[v], v.encode("utf-8")))
+
+
+def column_moments(df: DataFrame, cols: Sequence[str], numeric: Sequence[str]
+                   ) -> dict[str, dict[str, float]]:
+    """Missing count of every column and, for the numeric ones, non-null count, sum and sum of
+    squares, in one pass."""
+    aggs = []
+    for c in cols:
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"m_{c}"))
+        if c in numeric:
+            x = F.col(c).cast("double")
+            aggs += [F.count(x).alias(f"n_{c}"), F.sum(x).alias(f"s_{c}"),
+                     F.sum(x * x).alias(f"q_{c}")]
+    row = df.agg(*aggs).collect()[0]
+    out: dict[str, dict[str, float]] = {}
+    for c in cols:
+        out[c] = {"missing": int(row[f"m_{c}"])}
+        if c in numeric:
+            out[c].update(n=int(row[f"n_{c}"]), sum=row[f"s_{c}"] or 0.0,
+                          sumsq=row[f"q_{c}"] or 0.0)
+    return out
+
+
+def fit_fills(coerced: DataFrame, approximate: bool = False,
+              text_counts: dict[str, dict[str, int]] | None = None) -> Fills:
     """Fill values of the 19 features over ``coerced`` (numeric features already doubles)."""
     med_df = (approx_medians if approximate else exact_medians)(coerced, config.NUMERIC_FEATURES)
     med = {r["column"]: r["fill"] for r in med_df.collect()}
-    mode = {r["column"]: r["fill"] for r in modes(coerced, config.TEXT_FEATURES).collect()}
+    if text_counts is None:
+        text_counts = text_value_counts(coerced, config.TEXT_FEATURES)
+    mode = {c: mode_of(text_counts[c]) for c in config.TEXT_FEATURES}
     missing = missing_counts(coerced, config.FEATURES)
     return Fills(med, mode, missing)
 

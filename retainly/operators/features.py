@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.text import is_positive_label
-from .cleaning import Fills, clean_snapshot, coerce_numeric, fit_fills
+from . import cleaning
+from .cleaning import Fills, clean_snapshot, coerce_numeric
 
 MAX_VOCABULARY = 100_000
 
@@ -174,17 +175,47 @@ def fit_preprocessing(clean: DataFrame, fills: Fills) -> Preprocessing:
     return Preprocessing(fills, vocab, means, sds)
 
 
+def fit_all(coerced: DataFrame) -> Preprocessing:
+    """Fill values, vocabularies and scaling fitted on coerced, unfilled rows in few passes.
+
+    Ordinal vocabularies are the distinct non-null raw values (a fill value is always one of
+    them), and the mean and population deviation of a filled column follow from the raw
+    column's count, sum and sum of squares plus its fill value, so no pass over filled rows is
+    needed."""
+    text_counts = cleaning.text_value_counts(coerced, config.TEXT_FEATURES)
+    med_df = cleaning.exact_medians(coerced, config.NUMERIC_FEATURES)
+    medians = {r["column"]: r["fill"] for r in med_df.collect()}
+    moments = cleaning.column_moments(coerced, config.FEATURES, config.SCALED_FEATURES)
+    modes = {c: cleaning.mode_of(text_counts[c]) for c in config.TEXT_FEATURES}
+    fills = Fills(medians, modes, {c: moments[c]["missing"] for c in config.FEATURES})
+    vocab = {c: _byte_sorted(text_counts[c].keys()) for c in config.ORDINAL_FEATURES}
+    means: dict[str, float | None] = {}
+    sds: dict[str, float] = {}
+    for c in config.SCALED_FEATURES:
+        m = moments[c]
+        fill = medians.get(c)
+        n, total, sq = m["n"], m["sum"], m["sumsq"]
+        if fill is not None:
+            n, total, sq = n + m["missing"], total + m["missing"] * fill, \
+                sq + m["missing"] * fill * fill
+        if n == 0:
+            means[c], sds[c] = None, 1.0
+            continue
+        mean = total / n
+        var = max(sq / n - mean * mean, 0.0)
+        sd = var ** 0.5
+        means[c], sds[c] = mean, (sd if sd > 0 else 1.0)
+    return Preprocessing(fills, vocab, means, sds)
+
+
 def fit_on_snapshot_rows(rows: DataFrame) -> Preprocessing:
     """Fit fills, vocabularies and scaling on snapshot-shaped rows (text numeric features)."""
-    coerced = coerce_numeric(rows, keep_others=True)
-    fills = fit_fills(coerced)
-    return fit_preprocessing(fills.apply(coerced), fills)
+    return fit_all(coerce_numeric(rows, keep_others=True))
 
 
 def fit_on_labelled(labelled: DataFrame) -> Preprocessing:
     """Fit fills, vocabularies and scaling on ``features_and_label``-shaped rows (typed)."""
-    fills = fit_fills(labelled)
-    return fit_preprocessing(fills.apply(labelled), fills)
+    return fit_all(labelled)
 
 
 def encode_binary(clean: DataFrame) -> DataFrame:
@@ -208,8 +239,9 @@ def assemble_features(clean: DataFrame, prep: Preprocessing) -> DataFrame:
 
 def clean_and_fit(snap: DataFrame) -> tuple[DataFrame, Preprocessing]:
     """Clean snapshot plus the preprocessing fitted on all of its rows."""
-    clean, fills = clean_snapshot(snap)
-    return clean, fit_preprocessing(clean, fills)
+    prep = fit_on_snapshot_rows(snap)
+    clean, _ = clean_snapshot(snap, prep.fills)
+    return clean, prep
 
 
 def apply_preprocessing(arrivals: DataFrame, prep: Preprocessing) -> DataFrame:

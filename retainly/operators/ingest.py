@@ -25,21 +25,26 @@ def clean_cells(rows: DataFrame) -> DataFrame:
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
-    """A row stored twice (same file and line) counts once."""
-    return rows.dropDuplicates(["src_file", "line_no"])
+    """A row stored twice (same file and line) counts once. Copies are identical in every
+    column, so a plain ``distinct`` (a hash aggregation with map-side combining) removes them."""
+    return rows.distinct()
 
 
-def loaded_rows(files: DataFrame, rows: DataFrame, require_loadable: bool = True) -> DataFrame:
-    """Rows of loadable files, copies dropped, null tokens applied, with ``_source``.
+def loaded_rows(files: DataFrame, rows: DataFrame, require_loadable: bool = True,
+                keep_copies: bool = False) -> DataFrame:
+    """Rows of loadable files, null tokens applied, with ``_source``; copies dropped unless
+    ``keep_copies`` (for consumers such as the first-row ``min`` that copies cannot change).
 
     Raises ``ValueError`` when no delivered file is loadable.
     """
-    loadable = extracts.loaded_files(files)
-    names = loadable.select("src_file").collect()
-    if require_loadable and not names:
+    catalog = extracts.file_catalog(files)
+    loadable = catalog.filter(F.col("status") == "loaded").select("src_file", config.SOURCE)
+    if require_loadable and loadable.isEmpty():
         raise ValueError("no delivered extract is loadable (all empty or without Churn)")
-    small = extracts.broadcast_if_small(loadable.select("src_file", config.SOURCE), len(names))
-    return clean_cells(drop_copies(rows)).join(small, "src_file", "inner")
+    rows = rows.join(F.broadcast(loadable.select("src_file")), "src_file", "left_semi")
+    if not keep_copies:
+        rows = drop_copies(rows)
+    return clean_cells(rows).join(F.broadcast(loadable), "src_file", "inner")
 
 
 def first_row_per_customer(loaded: DataFrame) -> DataFrame:
@@ -55,8 +60,10 @@ def first_row_per_customer(loaded: DataFrame) -> DataFrame:
 
 
 def snapshot(files: DataFrame, rows: DataFrame, keep_position: bool = False) -> DataFrame:
-    """The subscriber snapshot: first loaded row per customer, in the standard column order."""
-    first = first_row_per_customer(loaded_rows(files, rows))
+    """The subscriber snapshot: first loaded row per customer, in the standard column order.
+    Copies are identical rows, so they cannot change which row is first and are not dropped
+    (saving a shuffle)."""
+    first = first_row_per_customer(loaded_rows(files, rows, keep_copies=True))
     cols = config.SNAPSHOT_COLUMNS + (["src_file", "line_no"] if keep_position else [])
     return first.select(*cols)
 

@@ -147,7 +147,7 @@ def importance_contributions(features: Column, model: FixedModel) -> Column:
 def explode_contributions(vectors: DataFrame, contributions: Column, model: FixedModel
                           ) -> DataFrame:
     names = F.array(*[F.lit(f) for f in model.features])
-    return vectors.select(config.KEY, F.posexplode(contributions).alias("position", "contribution"),
+    return vectors.select(config.KEY, F.posexplode_outer(contributions).alias("position", "contribution"),
                           names.alias("_names")).select(
         config.KEY, F.col("position").cast("int").alias("position"),
         F.element_at("_names", F.col("position") + 1).alias("feature"), "contribution")
@@ -184,12 +184,21 @@ def _raw_text(name: str) -> Column:
     return c.cast("string")
 
 
-def top_reasons_array(rows: DataFrame, model: FixedModel, top: int = config.TOP_REASONS
-                      ) -> Column:
-    """array<struct> of the top occlusion reasons of each row (which holds ``features`` and the
-    clean feature columns): position, feature, display_name, contribution (4 dp), raw_value,
-    description; ordered by contribution descending, ties to the lower position."""
-    contrib = occlusion_contributions(F.col("features"), model)
+def with_reasons(rows: DataFrame, model: FixedModel, top: int = config.TOP_REASONS
+                 ) -> DataFrame:
+    """Adds ``_p`` (probability of the fixed model) and ``reasons``: array<struct> of the top
+    occlusion reasons (position, feature, display_name, contribution to 4 dp, raw_value,
+    description), ordered by contribution descending, ties to the lower position. ``rows``
+    holds ``features`` and the clean feature columns.
+
+    The margin and the contributions are computed once in their own projections, so the
+    19-term margin is not re-evaluated inside every contribution."""
+    staged = rows.withColumn("_m", model.margin(F.col("features")))
+    staged = staged.withColumn("_p", sigmoid(F.col("_m")))
+    staged = staged.withColumn("_c", F.array(*[
+        F.abs(F.col("_p") - sigmoid(F.col("_m") - F.lit(c or 0.0) * F.col("features")[i]))
+        for i, c in enumerate(model.coefficients)]))
+    contrib = F.col("_c")
     items = []
     for i, name in enumerate(model.features):
         raw = _raw_text(name) if name in rows.columns else F.lit(None).cast("string")
@@ -205,7 +214,8 @@ def top_reasons_array(rows: DataFrame, model: FixedModel, top: int = config.TOP_
                               round_half_even(contrib[i], 4).alias("contribution"),
                               raw.alias("raw_value"), desc.alias("description")))
     ordered = F.slice(F.array_sort(F.array(*items)), 1, top)
-    return F.transform(ordered, lambda s: s.dropFields("k"))
+    return staged.withColumn("reasons", F.transform(ordered, lambda s: s.dropFields("k"))) \
+        .drop("_m", "_c")
 
 
 def summary_text(p: Column, reasons: Column) -> Column:
@@ -218,11 +228,9 @@ def summary_text(p: Column, reasons: Column) -> Column:
 def explain(rows: DataFrame, model: FixedModel, keys: list[str] | None = None) -> DataFrame:
     """Per row: base probability (4 dp), the top reasons array and the summary sentence."""
     keys = keys or [config.KEY]
-    p = sigmoid(model.margin(F.col("features")))
-    reasons = top_reasons_array(rows, model)
-    return rows.select(*keys, p.alias("_p"), reasons.alias("reasons")).select(
-        *keys, round_half_even(F.col("_p"), 4).alias("base_proba"), "reasons",
-        summary_text(F.col("_p"), F.col("reasons")).alias("summary"), F.col("_p"))
+    ex = with_reasons(rows, model)
+    return ex.select(*keys, round_half_even(F.col("_p"), 4).alias("base_proba"), "reasons",
+                     summary_text(F.col("_p"), F.col("reasons")).alias("summary"), "_p")
 
 
 # ---- rule reasons ----------------------------------------------------------------------------

@@ -148,8 +148,10 @@ def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     p, vec = _vectors(spark, data_dir)
     model = scoring.load_model_weights(p.tables.model_weights, "logistic")
     ex = scoring.explain(vec, model)
+    # The outer form avoids the inferred "size(reasons) > 0" filter, which Spark would push
+    # below the projections by inlining the whole explanation; every array has five entries.
     return ex.select(config.KEY, "base_proba", "summary",
-                     F.posexplode("reasons").alias("i", "r")).select(
+                     F.posexplode_outer("reasons").alias("i", "r")).select(
         config.KEY, (F.col("i") + 1).cast("int").alias("reason"), "r.feature", "r.display_name",
         "r.contribution", "r.raw_value", "r.description", "base_proba", "summary")
 

@@ -6,7 +6,6 @@ the side that gets broadcast, behind a check of its row count.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,32 +20,25 @@ _DECODED = T.StructType([T.StructField("encoding", T.StringType()),
 
 
 def _header_decoder(encodings: tuple[str, ...]):
-    """A pandas UDF decoding header bytes with the first encoding that decodes them strictly.
+    """A UDF decoding header bytes with the first encoding that decodes them strictly.
 
-    The function is built as a closure so that it travels to executors by value and needs
-    nothing but pandas there.
+    It runs on the file catalog (one row per delivered file, never on subscriber rows), where a
+    row-at-a-time UDF starts faster than an Arrow one. It is built as a closure so that it
+    travels to executors by value and needs only the standard library there.
     """
-    def decode(raw: pd.Series) -> pd.DataFrame:
-        names, texts = [], []
-        for b in raw:
-            enc, text = encodings[0], ""
-            if b is not None and len(b) > 0:
-                data = bytes(b)
-                enc, text = "latin-1", data.decode("latin-1")
-                for candidate in encodings:
-                    try:
-                        text = data.decode(candidate)
-                    except UnicodeDecodeError:
-                        continue
-                    enc = candidate
-                    break
-                if text.startswith("\ufeff"):
-                    text = text[1:]
-            names.append(enc)
-            texts.append(text)
-        return pd.DataFrame({"encoding": names, "header": texts})
-
-    return F.pandas_udf(decode, _DECODED)
+    def decode(raw):
+        if raw is None or len(raw) == 0:
+            return (encodings[0], "")
+        data = bytes(raw)
+        for candidate in encodings:
+            try:
+                text = data.decode(candidate)
+            except UnicodeDecodeError:
+                continue
+            return (candidate, text[1:] if text.startswith("\ufeff") else text)
+        return ("latin-1", data.decode("latin-1"))
+
+    return F.udf(decode, _DECODED)
 
 
 def detect_encoding(files: DataFrame) -> DataFrame:
@@ -113,9 +105,27 @@ def file_status(files: DataFrame) -> DataFrame:
     return status
 
 
+def file_catalog(files: DataFrame) -> DataFrame:
+    """``file_status`` computed once and held as a small local table.
+
+    The catalog has one row per delivered file, so collecting it is bounded by the number of
+    files; every later join against it is a broadcast of that local table, and the header
+    decoding runs once per job instead of once per branch.
+    """
+    rows = file_status(files).collect()
+    if len(rows) > BROADCAST_FILE_LIMIT:
+        raise ValueError("the file catalog is too large to hold as a local table")
+    spark = files.sparkSession
+    schema = "src_file string, delivered_at timestamp, {} string, load_order int, " \
+             "status string".format(config.SOURCE)
+    return spark.createDataFrame(
+        [(r["src_file"], r["delivered_at"], r[config.SOURCE], r["load_order"], r["status"])
+         for r in rows], schema)
+
+
 def loaded_files(files: DataFrame) -> DataFrame:
     """The loadable files with their source tag, as a small table for broadcasting."""
-    return file_status(files).filter(F.col("status") == "loaded").select(
+    return file_catalog(files).filter(F.col("status") == "loaded").select(
         "src_file", config.SOURCE, "load_order")
 
 

@@ -26,9 +26,8 @@ def score_records(records: DataFrame, prep: Preprocessing, model: scoring.FixedM
     descriptions, report time, the tier's full playbook and a rule plan."""
     filled = prep.fill(records)
     vec = filled.select("*", prep.vector(filled).alias("features"))
-    p = scoring.sigmoid(model.margin(F.col("features")))
-    reasons = scoring.top_reasons_array(vec, model)
-    scored = vec.select("*", p.alias("churn_probability"), reasons.alias("_reasons"))
+    scored = scoring.with_reasons(vec, model).withColumnRenamed("_p", "churn_probability") \
+        .withColumnRenamed("reasons", "_reasons")
     tier = scoring.tier_of(F.col("churn_probability"))
     book = playbook_columns(tier)
     with_tier = scored.select(
