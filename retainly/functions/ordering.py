@@ -39,6 +39,9 @@ def ordered_positions(
     a model, a column name): the offset table broadcast back has one row per partition and group.
     """
     group_cols = list(group_cols)
+    taken = [c for c in [name] + [f"cum_{c}" for c in sum_cols] if c in df.columns]
+    if taken:
+        raise ValueError(f"output columns already exist: {taken}")
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_cols)
     n = _partitions(df, partitions)
     ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())

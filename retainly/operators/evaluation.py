@@ -61,7 +61,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], score: str = "score") -> D
     """Exact area under the ROC curve per group: the share of (positive, negative) pairs where
     the positive scores higher, ties counting half. Null when a class is absent."""
     counts = _score_counts(scored, groups, score)
-    run = ordered_positions(counts, groups, [F.col("score").asc()], sum_cols=["neg"])
+    run = ordered_positions(counts, groups, [F.col("score").asc()], name="_i", sum_cols=["neg"])
     below = F.col("cum_neg") - F.col("neg")
     return run.groupBy(*groups).agg(
         F.sum(F.col("pos") * (below + F.col("neg") * 0.5)).alias("_u"),

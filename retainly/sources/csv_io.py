@@ -1,9 +1,10 @@
 """Headed UTF-8 CSV and Parquet writers, and a lossless CSV read-back.
 
-Spark's CSV writer trims values by default and writes null and empty text alike unless told
-otherwise, so the options below keep single spaces, distinguish null (unquoted empty) from empty
-text (quoted ``""``), quote every value and escape quotes by doubling them; reading back uses
-``multiLine`` because values may hold line breaks.
+Spark's CSV writer trims values by default, so the options below keep single spaces and escape
+quotes by doubling them. Null is written as an unquoted empty field and empty text as a quoted
+``""``. On reading, Spark would turn both into null; giving the reader a ``nullValue`` that a
+quoted field cannot produce (a lone NUL character, which delivered text never holds) keeps them
+apart. Reading back uses ``multiLine`` because values may hold line breaks.
 """
 
 from __future__ import annotations
@@ -16,11 +17,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
 }
 
 READ_OPTIONS = {
@@ -31,7 +29,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
 }
