@@ -61,6 +61,52 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "column", ((F.col("lo") + F.col("hi")) / 2).alias("fill"))
 
 
+SMALL_DISTINCT = 200_000
+
+
+def _median_of_counts(counts: list[tuple[float, int]]) -> float | None:
+    total = sum(n for _, n in counts)
+    if total == 0:
+        return None
+    lo_k, hi_k = (total + 1) // 2, total // 2 + 1
+    seen, lo, hi = 0, None, None
+    for value, n in sorted(counts):
+        if lo is None and seen + n >= lo_k:
+            lo = value
+        if seen + n >= hi_k:
+            hi = value
+            break
+        seen += n
+    return (lo + hi) / 2
+
+
+def medians_adaptive(df: DataFrame, cols: Sequence[str],
+                     distinct: dict[str, int] | None = None) -> dict[str, float | None]:
+    """Exact medians. A column whose (estimated) number of distinct values is small has its
+    value-count table, a statistic bounded by that number, brought to the driver; any other
+    column uses the distributed ``exact_medians``."""
+    if distinct is None:
+        row = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in cols]).collect()[0]
+        distinct = {c: int(row[c]) for c in cols}
+    small = [c for c in cols if distinct.get(c, SMALL_DISTINCT) * 2 < SMALL_DISTINCT]
+    large = [c for c in cols if c not in small]
+    out: dict[str, float | None] = {}
+    if small:
+        counts = (_unpivot(df, small, "double").filter(F.col("value").isNotNull())
+                  .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+        rows = counts.limit(SMALL_DISTINCT * len(small) + 1).collect()
+        if len(rows) > SMALL_DISTINCT * len(small):
+            large += small
+        else:
+            per: dict[str, list[tuple[float, int]]] = {c: [] for c in small}
+            for r in rows:
+                per[r["column"]].append((r["value"], int(r["n"])))
+            out.update({c: _median_of_counts(per[c]) for c in small})
+    if large:
+        out.update({r["column"]: r["fill"] for r in exact_medians(df, large).collect()})
+    return out
+
+
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """(column, fill): a median within 1/accuracy of rank, from a mergeable quantile sketch."""
     row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c)
@@ -134,22 +180,22 @@ def mode_of(counts: dict[str, int]) -> str | None:
 
 def column_moments(df: DataFrame, cols: Sequence[str], numeric: Sequence[str]
                    ) -> dict[str, dict[str, float]]:
-    """Missing count of every column and, for the numeric ones, non-null count, sum and sum of
-    squares, in one pass."""
+    """Missing count of every column and, for the numeric ones, non-null count, sum, sum of
+    squares and an estimate of the number of distinct values, in one pass."""
     aggs = []
     for c in cols:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"m_{c}"))
         if c in numeric:
             x = F.col(c).cast("double")
             aggs += [F.count(x).alias(f"n_{c}"), F.sum(x).alias(f"s_{c}"),
-                     F.sum(x * x).alias(f"q_{c}")]
+                     F.sum(x * x).alias(f"q_{c}"), F.approx_count_distinct(x).alias(f"d_{c}")]
     row = df.agg(*aggs).collect()[0]
     out: dict[str, dict[str, float]] = {}
     for c in cols:
         out[c] = {"missing": int(row[f"m_{c}"])}
         if c in numeric:
             out[c].update(n=int(row[f"n_{c}"]), sum=row[f"s_{c}"] or 0.0,
-                          sumsq=row[f"q_{c}"] or 0.0)
+                          sumsq=row[f"q_{c}"] or 0.0, distinct=int(row[f"d_{c}"]))
     return out
 
 
@@ -167,11 +213,15 @@ def fit_fills(coerced: DataFrame, approximate: bool = False,
 
 def median_table(coerced: DataFrame, approximate: bool = False) -> DataFrame:
     """(column, missing, fill) for the four numeric features."""
-    med_df = (approx_medians if approximate else exact_medians)(coerced, config.NUMERIC_FEATURES)
-    miss = coerced.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in config.NUMERIC_FEATURES])
-    miss_long = miss.unpivot([], config.NUMERIC_FEATURES, "column", "missing")
-    return miss_long.join(med_df, "column").select("column", F.col("missing").cast("long"),
-                                                   "fill")
+    cols = config.NUMERIC_FEATURES
+    moments = column_moments(coerced, cols, cols)
+    if approximate:
+        fills = {r["column"]: r["fill"] for r in approx_medians(coerced, cols).collect()}
+    else:
+        fills = medians_adaptive(coerced, cols, {c: moments[c]["distinct"] for c in cols})
+    return coerced.sparkSession.createDataFrame(
+        [(c, moments[c]["missing"], fills.get(c)) for c in cols],
+        "column string, missing bigint, fill double")
 
 
 def mode_table(snap: DataFrame) -> DataFrame:

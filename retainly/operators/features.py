@@ -183,9 +183,10 @@ def fit_all(coerced: DataFrame) -> Preprocessing:
     column's count, sum and sum of squares plus its fill value, so no pass over filled rows is
     needed."""
     text_counts = cleaning.text_value_counts(coerced, config.TEXT_FEATURES)
-    med_df = cleaning.exact_medians(coerced, config.NUMERIC_FEATURES)
-    medians = {r["column"]: r["fill"] for r in med_df.collect()}
-    moments = cleaning.column_moments(coerced, config.FEATURES, config.SCALED_FEATURES)
+    moments = cleaning.column_moments(coerced, config.FEATURES, config.NUMERIC_FEATURES)
+    medians = cleaning.medians_adaptive(
+        coerced, config.NUMERIC_FEATURES,
+        {c: moments[c]["distinct"] for c in config.NUMERIC_FEATURES})
     modes = {c: cleaning.mode_of(text_counts[c]) for c in config.TEXT_FEATURES}
     fills = Fills(medians, modes, {c: moments[c]["missing"] for c in config.FEATURES})
     vocab = {c: _byte_sorted(text_counts[c].keys()) for c in config.ORDINAL_FEATURES}

@@ -37,9 +37,9 @@ def loaded_rows(files: DataFrame, rows: DataFrame, require_loadable: bool = True
 
     Raises ``ValueError`` when no delivered file is loadable.
     """
-    catalog = extracts.file_catalog(files)
+    catalog, entries = extracts.file_catalog(files, with_rows=True)
     loadable = catalog.filter(F.col("status") == "loaded").select("src_file", config.SOURCE)
-    if require_loadable and loadable.isEmpty():
+    if require_loadable and not any(r["status"] == "loaded" for r in entries):
         raise ValueError("no delivered extract is loadable (all empty or without Churn)")
     rows = rows.join(F.broadcast(loadable.select("src_file")), "src_file", "left_semi")
     if not keep_copies:

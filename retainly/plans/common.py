@@ -34,6 +34,11 @@ def snapshot(spark: SparkSession, data_dir: str, keep_position: bool = False) ->
     return ingest.snapshot(t.extract_files, t.subscriber_rows, keep_position=keep_position)
 
 
+def persisted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot, persisted because the calling job reads it more than once."""
+    return snapshot(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def prepared(spark: SparkSession, data_dir: str) -> Prepared:
     """Snapshot (persisted, since several statistics read it) and the clean snapshot."""
     t = Tables(spark, data_dir)

@@ -19,11 +19,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                          "churn_proba")
 
 
-def build_report(spark: SparkSession, data_dir: str, as_of: str = common.DEFAULT_AS_OF
-                 ) -> tuple[DataFrame, DataFrame]:
-    """(warning report, clean snapshot)."""
+def build_report(spark: SparkSession, data_dir: str, as_of: str = common.DEFAULT_AS_OF,
+                 prepared: common.Prepared | None = None) -> tuple[DataFrame, DataFrame]:
+    """(warning report, clean snapshot); reuses ``prepared`` when given."""
     t = Tables(spark, data_dir)
-    clean, _ = common.clean_snapshot(spark, data_dir)
+    if prepared is not None:
+        clean = prepared.clean
+    else:
+        clean, _ = common.clean_snapshot(spark, data_dir)
     rep = report.warning_report(_scores(spark, data_dir), clean, t.model_weights,
                                 as_of=as_of_ts(spark, as_of))
     return rep, clean

@@ -94,18 +94,18 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = common.snapshot(spark, data_dir)
+    snap = common.persisted_snapshot(spark, data_dir)
     return cleaning.median_table(cleaning.coerce_numeric(snap, keep_others=True))
 
 
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = common.snapshot(spark, data_dir)
+    snap = common.persisted_snapshot(spark, data_dir)
     return cleaning.median_table(cleaning.coerce_numeric(snap, keep_others=True),
                                  approximate=True)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.mode_table(common.snapshot(spark, data_dir))
+    return cleaning.mode_table(common.persisted_snapshot(spark, data_dir))
 
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +114,8 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = common.snapshot(spark, data_dir)
-    clean, _ = cleaning.clean_snapshot(snap)
-    return cleaning.null_profile(snap, clean)
+    p = common.prepared(spark, data_dir)
+    return cleaning.null_profile(p.snapshot, p.clean)
 
 
 # ---- features --------------------------------------------------------------------------------

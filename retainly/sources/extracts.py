@@ -105,7 +105,7 @@ def file_status(files: DataFrame) -> DataFrame:
     return status
 
 
-def file_catalog(files: DataFrame) -> DataFrame:
+def file_catalog(files: DataFrame, with_rows: bool = False):
     """``file_status`` computed once and held as a small local table.
 
     The catalog has one row per delivered file, so collecting it is bounded by the number of
@@ -118,9 +118,10 @@ def file_catalog(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     schema = "src_file string, delivered_at timestamp, {} string, load_order int, " \
              "status string".format(config.SOURCE)
-    return spark.createDataFrame(
+    frame = spark.createDataFrame(
         [(r["src_file"], r["delivered_at"], r[config.SOURCE], r["load_order"], r["status"])
          for r in rows], schema)
+    return (frame, rows) if with_rows else frame
 
 
 def loaded_files(files: DataFrame) -> DataFrame:
