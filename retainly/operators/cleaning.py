@@ -80,6 +80,11 @@ def _median_of_counts(counts: list[tuple[float, int]]) -> float | None:
     return (lo + hi) / 2
 
 
+def median_of_text_counts(counts: dict[str, int]) -> float | None:
+    """Exact median from counts keyed by the text form of each number."""
+    return _median_of_counts([(float(v), n) for v, n in counts.items()])
+
+
 def medians_adaptive(df: DataFrame, cols: Sequence[str],
                      distinct: dict[str, int] | None = None) -> dict[str, float | None]:
     """Exact medians. A column whose (estimated) number of distinct values is small has its
@@ -91,6 +96,8 @@ def medians_adaptive(df: DataFrame, cols: Sequence[str],
     small = [c for c in cols if distinct.get(c, SMALL_DISTINCT) * 2 < SMALL_DISTINCT]
     large = [c for c in cols if c not in small]
     out: dict[str, float | None] = {}
+    if not cols:
+        return out
     if small:
         counts = (_unpivot(df, small, "double").filter(F.col("value").isNotNull())
                   .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
@@ -157,13 +164,16 @@ class Fills:
 MAX_CATEGORIES = 100_000
 
 
-def text_value_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, int]]:
-    """Counts of each non-null value of each text feature, as a local table. These are
-    categorical columns, so the table is bounded by their category counts (checked)."""
+def text_value_counts(df: DataFrame, cols: Sequence[str], limit: int = MAX_CATEGORIES
+                      ) -> dict[str, dict[str, int]]:
+    """Counts of each non-null value of each column (as text), as a local table. The columns
+    are categorical, or numeric with few distinct values, so the table is bounded (checked).
+    Numbers are counted by their text form, which Spark writes so that it parses back to the
+    same double."""
     counts = (_unpivot(df, cols, "string").filter(F.col("value").isNotNull())
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    rows = counts.limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
+    rows = counts.limit(limit + 1).collect()
+    if len(rows) > limit:
         raise ValueError("text features have too many distinct values to treat as categories")
     out: dict[str, dict[str, int]] = {c: {} for c in cols}
     for r in rows:

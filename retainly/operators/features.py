@@ -182,11 +182,17 @@ def fit_all(coerced: DataFrame) -> Preprocessing:
     them), and the mean and population deviation of a filled column follow from the raw
     column's count, sum and sum of squares plus its fill value, so no pass over filled rows is
     needed."""
-    text_counts = cleaning.text_value_counts(coerced, config.TEXT_FEATURES)
     moments = cleaning.column_moments(coerced, config.FEATURES, config.NUMERIC_FEATURES)
-    medians = cleaning.medians_adaptive(
-        coerced, config.NUMERIC_FEATURES,
-        {c: moments[c]["distinct"] for c in config.NUMERIC_FEATURES})
+    distinct = {c: moments[c]["distinct"] for c in config.NUMERIC_FEATURES}
+    small = [c for c in config.NUMERIC_FEATURES
+             if distinct[c] * 2 < cleaning.SMALL_DISTINCT]
+    counts = cleaning.text_value_counts(coerced, config.TEXT_FEATURES + small,
+                                        limit=cleaning.MAX_CATEGORIES
+                                        + cleaning.SMALL_DISTINCT * len(small))
+    text_counts = {c: counts[c] for c in config.TEXT_FEATURES}
+    medians = {c: cleaning.median_of_text_counts(counts[c]) for c in small}
+    medians.update(cleaning.medians_adaptive(
+        coerced, [c for c in config.NUMERIC_FEATURES if c not in small], distinct))
     modes = {c: cleaning.mode_of(text_counts[c]) for c in config.TEXT_FEATURES}
     fills = Fills(medians, modes, {c: moments[c]["missing"] for c in config.FEATURES})
     vocab = {c: _byte_sorted(text_counts[c].keys()) for c in config.ORDINAL_FEATURES}

@@ -91,8 +91,7 @@ def train_gbt_presets(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = modeling_data(spark, data_dir)
     train = _split(data, "train")
-    folds = sampling.stratified_folds(train)
-    cv = models.cross_validate(train, folds, SPECS)
+    cv = models.cross_validate(sampling.stratified_folds(train), SPECS)
     csv_io.write_parquet(cv, fresh_dir(spark, "cv-results"))
     return cv
 
@@ -111,7 +110,7 @@ def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     every model is saved, and the winner's importances are written."""
     fits, data = train_models(spark, data_dir)
     train = _split(data, "train")
-    cv = models.cross_validate(train, sampling.stratified_folds(train), SPECS)
+    cv = models.cross_validate(sampling.stratified_folds(train), SPECS)
     out = fresh_dir(spark, "models")
     for name, (model, prep, _, _) in fits.items():
         models.save_model(model, prep, f"{out}/{name}")
@@ -139,8 +138,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str, workers: int = 4) ->
     no minimum split size, so minimum rows per leaf {1, 3} stands for {2, 5}."""
     data = modeling_data(spark, data_dir)
     train = _split(data, "train")
-    folds = sampling.block_folds(train, 3).select(config.KEY, "fold")
-    fold_data = train.join(folds, config.KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    fold_data = sampling.block_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK)
     leaf = {2: 1, 5: 3}
     grid = list(itertools.product([100, 200], [6, 8, 10], [2, 5]))
     base = models.MODEL_SPECS["random_forest"]
@@ -176,8 +174,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         models.save_model(model, prep, path)
         loaded, loaded_prep = models.load_model(path)
         a = models.score(model, test).withColumnRenamed("score", "a")
-        b = models.score(loaded, test).withColumnRenamed("score", "b")
-        stats = a.join(b.select(config.KEY, "b"), config.KEY).agg(
+        b = models.score(loaded, test).select(F.col(config.KEY).alias("_k"),
+                                              F.col("score").alias("b"))
+        # Null-safe, since the customers without an ID form one snapshot row of their own.
+        stats = a.join(b, a[config.KEY].eqNullSafe(b["_k"])).agg(
             F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d")
         ).collect()[0]
         out.append((name, int(stats["n"]), float(stats["d"] or 0.0),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.text import round_half_even
-from ..operators import features, report, scoring
+from ..operators import report, scoring
 from ..sources import csv_io
 from ..sources.tables import Tables
 from ..session import fresh_dir
@@ -171,5 +170,3 @@ def score_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming.scoring import RESULT_COLUMNS
     return _arrival_scores(spark, data_dir).select(*RESULT_COLUMNS)
 
-
-__all__ = ["round_half_even", "features"]

@@ -122,3 +122,88 @@ REASON_WEIGHT_SQL = SNAPSHOT_CTES + "SELECT customerID, churnReason, CAST(1.0 AS
     f" + CASE WHEN contains(coalesce(churnReason, ''), '{w}') THEN CAST('{b}' AS DOUBLE)"
     " ELSE CAST(0 AS DOUBLE) END"
     for w, b in config.REASON_KEYWORDS) + " AS reason_weight FROM snapshot"
+
+
+# The clean snapshot: numeric features coerced, then gaps filled with the exact median of a
+# numeric feature or the most frequent text of a text feature (ties to the smallest).
+_MEDIANS = ", ".join(f'median("{c}") AS "{c}"' for c in config.NUMERIC_FEATURES)
+_MODES = ", ".join(
+    f'(SELECT "{c}" FROM coerced WHERE "{c}" IS NOT NULL GROUP BY "{c}" '
+    f'ORDER BY count(*) DESC, "{c}" LIMIT 1) AS "{c}"' for c in config.TEXT_FEATURES)
+_FILLED = ", ".join(
+    f'coalesce(c."{x}", {"m" if x in config.NUMERIC_FEATURES else "o"}."{x}") AS "{x}"'
+    for x in config.FEATURES)
+CLEAN_CTES = SNAPSHOT_CTES + ", coerced AS (SELECT * REPLACE (" + ", ".join(
+    f'{_parse(c)} AS "{c}"' for c in config.NUMERIC_FEATURES) + ") FROM snapshot),\n" + \
+    f"medians AS (SELECT {_MEDIANS} FROM coerced),\nmodes AS (SELECT {_MODES}),\n" + \
+    f"clean AS (SELECT c.* REPLACE ({_FILLED}) FROM coerced c, medians m, modes o),\n" + \
+    "labelled AS (SELECT customerID, CAST(CASE WHEN lower(Churn) IN ('yes', '1', 'true') " \
+    "THEN 1 ELSE 0 END AS DOUBLE) AS label, " + ", ".join(f'"{c}"' for c in config.FEATURES) + \
+    " FROM clean WHERE Churn IS NOT NULL),\n" + \
+    "positioned AS (SELECT customerID, label, row_number() OVER (PARTITION BY label ORDER BY " \
+    "md5('42:' || coalesce(customerID, '')), customerID NULLS FIRST) AS r, " \
+    "count(*) OVER (PARTITION BY label) AS n FROM labelled),\n" + \
+    "split AS (SELECT customerID, label, CASE WHEN r <= CAST(0.2 AS DOUBLE) * n THEN 'test' " \
+    "WHEN r <= CAST(0.3 AS DOUBLE) * n THEN 'validation' ELSE 'train' END AS split " \
+    "FROM positioned)\n"
+
+FEATURES_AND_LABEL_SQL = CLEAN_CTES + "SELECT * FROM labelled"
+
+STRATIFIED_SPLIT_SQL = CLEAN_CTES + "SELECT customerID, label, split FROM split"
+
+STRATIFIED_FOLDS_SQL = CLEAN_CTES + """
+SELECT customerID, label, CAST((row_number() OVER (PARTITION BY label ORDER BY
+       md5('42:' || coalesce(customerID, '')), customerID NULLS FIRST) - 1) % 5 AS INTEGER) AS fold
+FROM split WHERE split = 'train'
+"""
+
+CLASS_WEIGHTS_SQL = CLEAN_CTES + """
+SELECT customerID, label,
+       (count(*) OVER ()) / (2.0 * count(*) OVER (PARTITION BY label)) AS weight
+FROM split WHERE split = 'train'
+"""
+
+CHURN_DISTRIBUTION_SQL = CLEAN_CTES + """
+SELECT label, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
+FROM labelled GROUP BY label
+"""
+
+CHURN_BY_CATEGORY_SQL = CLEAN_CTES + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", "{c}" AS value, count(*) AS customers,
+       avg(label) AS churn_rate FROM labelled WHERE "{c}" IS NOT NULL GROUP BY "{c}" """
+    for c in ["Contract", "InternetService", "PaymentMethod", "gender"])
+
+_CORR_COLUMNS = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
+CORRELATION_MATRIX_SQL = CLEAN_CTES + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN count(*) FILTER (WHERE "{a}" IS NOT NULL AND "{b}" IS NOT NULL) >= 2
+             AND var_pop("{a}") FILTER (WHERE "{b}" IS NOT NULL) > 0
+             AND var_pop("{b}") FILTER (WHERE "{a}" IS NOT NULL) > 0
+            THEN corr("{a}", "{b}") END AS corr FROM clean"""
+    for i, a in enumerate(_CORR_COLUMNS) for b in _CORR_COLUMNS[:i])
+
+ENCODE_BINARY_SQL = CLEAN_CTES + "SELECT customerID, " + ", ".join(
+    f"""CAST(CASE WHEN "{c}" IN ('Yes', 'Male') THEN 1 ELSE 0 END AS DOUBLE) AS "{c}" """
+    for c in config.BINARY_FEATURES) + " FROM clean"
+
+MASK_PHONE_SQL = CLEAN_CTES + """
+SELECT customerID, CASE WHEN phone IS NULL THEN NULL
+       ELSE substring(phone, 1, 3) || '****' || right(phone, 4) END AS phone_masked
+FROM clean
+"""
+
+OBSERVED_REASONS_SQL = CLEAN_CTES + """, fired AS (
+  SELECT customerID, label, list_filter([
+      CASE WHEN Contract = 'Month-to-month' THEN 'contract_expiring' END,
+      CASE WHEN MonthlyCharges > 80 THEN 'charge_too_high' END,
+      CASE WHEN InternetService = 'Fiber optic' THEN 'network_unstable' END,
+      CASE WHEN TechSupport = 'No' THEN 'no_tech_support' END,
+      CASE WHEN OnlineSecurity = 'No' AND InternetService <> 'No' THEN 'no_security' END,
+      CASE WHEN DeviceProtection = 'No' AND InternetService <> 'No' THEN 'no_protection' END],
+      lambda x: x IS NOT NULL) AS codes
+  FROM labelled)
+SELECT customerID, label,
+       CASE WHEN label <> 1 THEN CAST([] AS VARCHAR[])
+            WHEN len(codes) = 0 THEN ['other'] ELSE codes[1:3] END AS reason_codes
+FROM fired
+"""

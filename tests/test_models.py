@@ -85,7 +85,7 @@ def test_cross_validation_shape(spark, labelled):
     train, _ = labelled
     specs = [replace(models.MODEL_SPECS["random_forest"], trees=10), models.MODEL_SPECS["logistic"]]
     cv = {r["model"]: r for r in
-          models.cross_validate(train, stratified_folds(train), specs, k=3).collect()}
+          models.cross_validate(stratified_folds(train, k=3), specs, k=3).collect()}
     assert set(cv) == {"random_forest", "logistic"}
     for r in cv.values():
         assert 0 <= r["cv_auc_mean"] <= 1 and r["cv_auc_std"] >= 0 and 0 <= r["cv_f1_mean"] <= 1

@@ -28,6 +28,16 @@ CASES = {
     "impute_mode": (sj.impute_mode, sq.IMPUTE_MODE_SQL),
     "spend_weight": (sj.spend_weight, sq.SPEND_WEIGHT_SQL),
     "reason_weight": (sj.reason_weight, sq.REASON_WEIGHT_SQL),
+    "features_and_label": (sj.features_and_label, sq.FEATURES_AND_LABEL_SQL),
+    "stratified_split": (sj.stratified_split, sq.STRATIFIED_SPLIT_SQL),
+    "stratified_folds": (sj.stratified_folds, sq.STRATIFIED_FOLDS_SQL),
+    "class_weights": (sj.class_weights, sq.CLASS_WEIGHTS_SQL),
+    "churn_distribution": (sj.churn_distribution, sq.CHURN_DISTRIBUTION_SQL),
+    "churn_by_category": (sj.churn_by_category, sq.CHURN_BY_CATEGORY_SQL),
+    "correlation_matrix": (sj.correlation_matrix, sq.CORRELATION_MATRIX_SQL),
+    "encode_binary": (sj.encode_binary, sq.ENCODE_BINARY_SQL),
+    "mask_phone": (sj.mask_phone, sq.MASK_PHONE_SQL),
+    "observed_reasons": (sj.observed_reasons, sq.OBSERVED_REASONS_SQL),
     "binary_metrics": (ev.binary_metrics, evsql.BINARY_METRICS_SQL),
     "confusion_matrix": (ev.confusion_matrix, evsql.CONFUSION_MATRIX_SQL),
     "roc_auc": (ev.roc_auc, evsql.ROC_AUC_SQL),
@@ -40,6 +50,8 @@ CASES = {
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):
