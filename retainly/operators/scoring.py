@@ -101,11 +101,18 @@ class FixedModel:
     importances: list[float | None]
     intercept: float | None
 
+    def coefficient_array(self) -> Column:
+        return F.array(*[F.lit(float(c or 0.0)) for c in self.coefficients])
+
+    def terms(self, features: Column) -> Column:
+        """array<double> of c_i · x_i."""
+        return F.zip_with(features, self.coefficient_array(), lambda x, c: x * c)
+
     def margin(self, features: Column) -> Column:
-        total = F.lit(self.intercept or 0.0)
-        for i, c in enumerate(self.coefficients):
-            total = total + F.lit(c or 0.0) * features[i]
-        return total
+        """b + Σ c_i · x_i, summed from the intercept in position order. Written with
+        higher-order functions, so the expression stays small wherever the optimizer copies it."""
+        return F.aggregate(self.terms(features), F.lit(float(self.intercept or 0.0)),
+                           lambda acc, t: acc + t)
 
 
 def load_model_weights(weights: DataFrame, model: str) -> FixedModel:
@@ -135,13 +142,12 @@ def occlusion_contributions(features: Column, model: FixedModel) -> Column:
     """array<double>: |p(x) − p(x with position i set to 0)| for each position."""
     m = model.margin(features)
     p = sigmoid(m)
-    return F.array(*[F.abs(p - sigmoid(m - F.lit(c or 0.0) * features[i]))
-                     for i, c in enumerate(model.coefficients)])
+    return F.transform(model.terms(features), lambda t: F.abs(p - sigmoid(m - t)))
 
 
 def importance_contributions(features: Column, model: FixedModel) -> Column:
-    return F.array(*[F.lit(w or 0.0) * (F.lit(1.0) + F.abs(features[i]))
-                     for i, w in enumerate(model.importances)])
+    weights = F.array(*[F.lit(float(w or 0.0)) for w in model.importances])
+    return F.zip_with(features, weights, lambda x, w: w * (F.lit(1.0) + F.abs(x)))
 
 
 def explode_contributions(vectors: DataFrame, contributions: Column, model: FixedModel
@@ -191,31 +197,36 @@ def with_reasons(rows: DataFrame, model: FixedModel, top: int = config.TOP_REASO
     description), ordered by contribution descending, ties to the lower position. ``rows``
     holds ``features`` and the clean feature columns.
 
-    The margin and the contributions are computed once in their own projections, so the
-    19-term margin is not re-evaluated inside every contribution."""
+    The margin and the contributions are computed once in their own projections, and every
+    expression is written with higher-order functions over 19-element arrays, so even where
+    the optimizer copies an expression into a filter its size stays linear."""
     staged = rows.withColumn("_m", model.margin(F.col("features")))
     staged = staged.withColumn("_p", sigmoid(F.col("_m")))
-    staged = staged.withColumn("_c", F.array(*[
-        F.abs(F.col("_p") - sigmoid(F.col("_m") - F.lit(c or 0.0) * F.col("features")[i]))
-        for i, c in enumerate(model.coefficients)]))
-    contrib = F.col("_c")
-    items = []
-    for i, name in enumerate(model.features):
-        raw = _raw_text(name) if name in rows.columns else F.lit(None).cast("string")
+    staged = staged.withColumn("_c", F.transform(
+        model.terms(F.col("features")), lambda t: F.abs(F.col("_p") - sigmoid(F.col("_m") - t))))
+    names = F.array(*[F.lit(f) for f in model.features])
+    shown = F.array(*[F.lit(d) for d in model.display_names])
+    raws = F.array(*[_raw_text(n) if n in rows.columns else F.lit(None).cast("string")
+                     for n in model.features])
+    staged = staged.withColumn("_raw", raws)
+
+    def item(c, i):
         x = F.col("features")[i]
-        disp = F.lit(model.display_names[i])
+        disp = shown[i]
+        raw = F.col("_raw")[i]
         fallback = F.concat(disp, F.when(x > 0, config.DESCRIPTION_HIGH)
                             .when(x < -0.5, config.DESCRIPTION_LOW)
                             .otherwise(config.DESCRIPTION_NORMAL))
         desc = F.when(raw.isNull(), fallback).otherwise(
             F.concat(disp, F.lit(config.DESCRIPTION_SEPARATOR), raw))
-        items.append(F.struct((-contrib[i]).alias("k"), F.lit(i).alias("position"),
-                              F.lit(name).alias("feature"), disp.alias("display_name"),
-                              round_half_even(contrib[i], 4).alias("contribution"),
-                              raw.alias("raw_value"), desc.alias("description")))
-    ordered = F.slice(F.array_sort(F.array(*items)), 1, top)
+        return F.struct((-c).alias("k"), i.alias("position"), names[i].alias("feature"),
+                        disp.alias("display_name"),
+                        round_half_even(c, 4).alias("contribution"),
+                        raw.alias("raw_value"), desc.alias("description"))
+
+    ordered = F.slice(F.array_sort(F.transform(F.col("_c"), item)), 1, top)
     return staged.withColumn("reasons", F.transform(ordered, lambda s: s.dropFields("k"))) \
-        .drop("_m", "_c")
+        .drop("_m", "_c", "_raw")
 
 
 def summary_text(p: Column, reasons: Column) -> Column:
