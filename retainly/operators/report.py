@@ -60,9 +60,10 @@ def tier_playbook(report: DataFrame) -> DataFrame:
 
 
 def warning_report(scores: DataFrame, clean: DataFrame, weights: DataFrame,
-                   as_of: dt.datetime, factors_model: str = "random_forest") -> DataFrame:
+                   as_of: dt.datetime | str, factors_model: str = "random_forest") -> DataFrame:
     """Ranked report: rank, rounded probability, tier from the unrounded score, label,
-    strategy, run time, global risk factors, key attributes and a filled churn reason."""
+    strategy, run time, global risk factors, key attributes and a filled churn reason.
+    ``as_of`` as text is read in the session time zone."""
     attached = attach_attributes(scores, clean)
     factors = scoring.global_risk_factors(weights).filter(F.col("model") == factors_model)
     ranked = global_rank(attached)
@@ -81,7 +82,8 @@ def warning_report(scores: DataFrame, clean: DataFrame, weights: DataFrame,
         F.col("rank").cast("long").alias("rank"), config.KEY, "churn_proba",
         tier.alias("risk_level"), book["risk_label"].alias("risk_label"),
         F.array_join(book["report_actions"], "\n").alias("strategy"),
-        F.lit(as_of).cast("timestamp").alias("report_time"), "top_risk_factors",
+        (F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of))
+        .cast("timestamp").alias("report_time"), "top_risk_factors",
         *[c for c in ATTRIBUTES if c != "churnReason"], reason.alias("churnReason"),
     )
 

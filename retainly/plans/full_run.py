@@ -48,7 +48,7 @@ def churn_full_run(spark: SparkSession, data_dir: str, plan_targets: int = 10) -
 
     as_of = report_jobs.as_of_ts(spark, DEFAULT_AS_OF)
     scores = scoring.score_set(t.predictions).select(config.KEY, "churn_proba")
-    rep = report.warning_report(scores, clean, t.model_weights, as_of).persist()
+    rep = report.warning_report(scores, clean, t.model_weights, DEFAULT_AS_OF).persist()
     save("warning_report", rep)
     save("risk_summary", report.risk_summary(rep))
     save("risk_histogram", report.risk_histogram(rep))

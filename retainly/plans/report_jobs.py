@@ -26,8 +26,7 @@ def build_report(spark: SparkSession, data_dir: str, as_of: str = common.DEFAULT
         clean = prepared.clean
     else:
         clean, _ = common.clean_snapshot(spark, data_dir)
-    rep = report.warning_report(_scores(spark, data_dir), clean, t.model_weights,
-                                as_of=as_of_ts(spark, as_of))
+    rep = report.warning_report(_scores(spark, data_dir), clean, t.model_weights, as_of=as_of)
     return rep, clean
 
 
