@@ -96,7 +96,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv
 
 
-def train_models(spark: SparkSession, data_dir: str, workers: int = 3):
+def train_models(spark: SparkSession, data_dir: str, workers: int = 5):
     """Fits every model on the training split; returns {name: (model, prep, test scores, auc)}
     and the modeling data."""
     data = modeling_data(spark, data_dir)
@@ -133,7 +133,7 @@ def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
                           (F.col("model") == best).alias("selected"))
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str, workers: int = 4) -> DataFrame:
+def tune_random_forest(spark: SparkSession, data_dir: str, workers: int = 8) -> DataFrame:
     """3-fold (unshuffled, stratified) grid search of trees × depth × minimum split. MLlib has
     no minimum split size, so minimum rows per leaf {1, 3} stands for {2, 5}."""
     data = modeling_data(spark, data_dir)
