@@ -29,7 +29,11 @@ from retainly.llm.encoding import Encode, WordwiseEncoder, splits_at_spaces
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Matrix cells that are worked on at once.
-_CELLS = 1 << 20
+_CELLS = 1 << 17
+
+#: Bytes of text encoded at once, and distinct words that a worker process remembers.
+_STEP_BYTES = 2 << 20
+_WORDS = 250_000
 
 
 def byte_letters() -> list[str]:
@@ -170,7 +174,8 @@ class BytePairs:
 def _encoder(vocabulary_json: str) -> tuple[BytePairs, Encode]:
     pairs = BytePairs(vocabulary_json)
     return pairs, WordwiseEncoder(
-        pairs.encode, lambda words: pairs.encode([" " + word for word in words]))
+        pairs.encode, lambda words: pairs.encode([" " + word for word in words]),
+        most_words=_WORDS)
 
 
 def encode_documents(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
@@ -178,7 +183,7 @@ def encode_documents(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_i
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in steps(batches):
+        for rows in steps(batches, most=_STEP_BYTES):
             ids = _encoder(vocabulary_json)[1](rows.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -195,7 +200,7 @@ def decode_documents(encoded: DataFrame, vocabulary_json: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _encoder(vocabulary_json)[0]
         decimal = [str(i) for i in range(len(pairs.tokens))]
-        for rows in steps(batches, "ids"):
+        for rows in steps(batches, "ids", _STEP_BYTES):
             out = []
             for packed in rows.column("ids").to_pylist():
                 ids = array("I", packed)
