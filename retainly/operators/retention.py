@@ -17,23 +17,14 @@ from . import scoring
 from .report import playbook_columns
 
 # ---- wording of rule plans -------------------------------------------------------------------
-RULE_LINE = "═" * 40
-PLAN_UNKNOWN = "未知"
-PLAN_DEFAULT_NAME = "客户"
-PLAN_NO_REASON = "暂无详细原因记录"
-PLAN_MEASURES = {
-    "charge": "★ 资费优惠：月消费¥{m}偏高，发放10%-20%月租折扣券（30天内有效）",
-    "new": "★ 新客关怀：入网{t}个月，处于不稳定期，推送新人专属礼包",
-    "growing": "★ 成长激励：在网{t}个月，邀请加入积分成长计划",
-    "contract": "★ 合同升级：主动推荐年付或两年付合同，给予更大折扣",
-    "fiber": "★ 网络保障：光纤用户重视网络质量，主动回访并提供免费上门检测",
-    "sms": "★ 短信关怀：向{p}发送关怀短信，推送限时优惠",
-}
-PLAN_NEXT_STEPS = [
-    "1. 24小时内完成首次触达（电话或短信）",
-    "2. 月消费超过80元的客户可申请专项折扣权限",
-    "3. 记录客户反馈，完善客户画像",
-]
+UNKNOWN = "不详"
+#: Steps for what is known of a customer; {} stands for the value that calls for the step.
+STEP_EXPENSIVE = "月费{}元：核对近三个月用量，换到更省的套餐"
+STEP_NEW = "入网仅{}个月：问清开通以来遇到的问题并逐条解决"
+STEP_MONTHLY = "按月续约：说明年付能省多少，当场可改签"
+STEP_FIBER = "光纤线路：远程测速，低于签约速率就派人检修"
+STEP_PHONE = "联系电话{}：先发短信约定通话时间"
+FOLLOW_UP = ["通话当天登记客户答复", "两周后复查是否仍有离网迹象"]
 
 
 def mask_phone(phone: Column) -> Column:
@@ -42,105 +33,80 @@ def mask_phone(phone: Column) -> Column:
         F.concat(F.substring(phone, 1, 3), F.lit("****"), F.substring(phone, -4, 4)))
 
 
-def _fmt(template: str, **parts: Column) -> Column:
-    """Template with {name} placeholders filled from columns (all parts must be non-null)."""
-    pieces: list[Column] = []
-    rest = template
-    while "{" in rest:
-        pre, tail = rest.split("{", 1)
-        name, rest = tail.split("}", 1)
-        pieces += [F.lit(pre), parts[name]]
-    pieces.append(F.lit(rest))
-    return F.concat(*pieces)
+def _filled(template: str, value: Column) -> Column:
+    before, after = template.split("{}")
+    return F.concat(F.lit(before), value, F.lit(after))
+
+
+def _numbered(items: Column) -> Column:
+    return F.transform(items, lambda item, i: F.concat((i + 1).cast("string"), F.lit(") "), item))
 
 
 def rule_plan(rows: DataFrame) -> Column:
-    """A rule-based plan text from a row holding customerID, churn_proba, risk_level, the clean
-    attributes (customerName, tenure, MonthlyCharges, Contract, InternetService, phone,
-    churnReason) and ``summary`` (the explanation sentence, may be null)."""
-    name = F.coalesce(F.col("customerName"), F.lit(PLAN_DEFAULT_NAME))
-    tenure = F.col("tenure")
-    monthly = F.col("MonthlyCharges")
-    months = F.coalesce(plain_number_text(F.rint(tenure)), F.lit(PLAN_UNKNOWN))
-    money = F.coalesce(decimal_text(monthly, 2), F.lit(PLAN_UNKNOWN))
-    label = F.coalesce(scoring.tier_label(F.col("risk_level")), F.col("risk_level"))
-    reason = F.when(F.length(F.trim(F.coalesce(F.col("churnReason"), F.lit("")))) > 0,
-                    F.col("churnReason")).otherwise(F.col("summary"))
-    parts = F.filter(F.transform(F.split(reason, config.RULE_REASON_SEPARATOR), F.trim),
-                     lambda s: F.length(s) > 0)
-    numbered = F.transform(parts, lambda s, i: F.concat(F.lit("  "), (i + 1).cast("string"),
-                                                        F.lit(". "), s))
-    reason_lines = (F.when(reason.isNull() | (F.size(parts) == 0),
-                           F.array(F.lit("  " + PLAN_NO_REASON)))
-                    .when(F.col("churnReason").contains(config.RULE_REASON_SEPARATOR)
-                          | (F.size(parts) > 1), numbered)
-                    .otherwise(F.array(F.concat(F.lit("  "), reason))))
-    whole_m = F.rint(monthly).cast("long").cast("string")
-    whole_t = F.rint(tenure).cast("long").cast("string")
-    measures = F.array_compact(F.array(
-        F.when(monthly > 80, _fmt(PLAN_MEASURES["charge"], m=whole_m)),
-        F.when(tenure < 12, _fmt(PLAN_MEASURES["new"], t=whole_t))
-        .when(tenure < 24, _fmt(PLAN_MEASURES["growing"], t=whole_t)),
-        F.when(F.col("Contract") == "Month-to-month", F.lit(PLAN_MEASURES["contract"])),
-        F.when(F.col("InternetService") == "Fiber optic", F.lit(PLAN_MEASURES["fiber"])),
-        F.when(F.col("phone").isNotNull() & (F.length("phone") > 0),
-               _fmt(PLAN_MEASURES["sms"], p=mask_phone(F.col("phone")))),
+    """A plan text made from what is known of a customer, for those without a service reply.
+
+    ``rows`` holds customerID, churn_proba, risk_level, the clean attributes (customerName, tenure,
+    MonthlyCharges, Contract, InternetService, phone, churnReason) and ``summary``, the explanation
+    that stands in for a missing churnReason.
+    """
+    def known(column: Column) -> Column:
+        return F.coalesce(column, F.lit(UNKNOWN))
+
+    tenure, monthly = F.col("tenure"), F.col("MonthlyCharges")
+    months, money = plain_number_text(F.rint(tenure)), decimal_text(monthly, 2)
+    tier = F.coalesce(scoring.tier_label(F.col("risk_level")), F.col("risk_level"))
+    stated = F.when(F.length(F.trim("churnReason")) > 0, F.col("churnReason"))
+    reasons = F.filter(
+        F.transform(F.split(F.coalesce(stated, F.col("summary"), F.lit("")),
+                            config.RULE_REASON_SEPARATOR), F.trim),
+        lambda reason: reason != "")
+    steps = F.array_compact(F.array(
+        F.when(F.length("phone") > 0, _filled(STEP_PHONE, mask_phone(F.col("phone")))),
+        F.when(tenure < 12, _filled(STEP_NEW, months)),
+        F.when(monthly > 80, _filled(STEP_EXPENSIVE, money)),
+        F.when(F.col("Contract") == "Month-to-month", F.lit(STEP_MONTHLY)),
+        F.when(F.col("InternetService") == "Fiber optic", F.lit(STEP_FIBER)),
     ))
-    actions = playbook_columns(F.col("risk_level"))["plan_actions"]
-    lines = F.concat(
-        F.array(F.lit(RULE_LINE), F.concat(F.lit("  客户姓名: "), name),
-                F.concat(F.lit("  客户ID: "), F.coalesce(F.col(config.KEY), F.lit(""))),
-                F.lit(RULE_LINE), F.lit(""), F.lit("【风险概览】"),
-                F.concat(F.lit("  风险等级: "), label),
-                F.concat(F.lit("  流失概率: "), percent_text(F.col("churn_proba"))),
-                F.concat(F.lit("  在网时长: "), months, F.lit("个月")),
-                F.concat(F.lit("  月消费: ¥"), money),
-                F.concat(F.lit("  合同类型: "), F.coalesce(F.col("Contract"), F.lit(PLAN_UNKNOWN))),
-                F.concat(F.lit("  网络服务: "),
-                         F.coalesce(F.col("InternetService"), F.lit(PLAN_UNKNOWN))),
-                F.lit(""), F.lit("【流失原因分析】")),
-        reason_lines,
-        F.array(F.lit(""), F.lit("【针对性挽留措施】")),
-        F.transform(measures, lambda m: F.concat(F.lit("  "), m)),
-        F.array(F.lit(""), F.lit("【通用挽留措施】")),
-        F.transform(actions, lambda a: F.concat(F.lit("  "), a)),
-        F.array(F.lit(""), F.lit("【执行建议】")),
-        F.array(*[F.lit("  " + s) for s in PLAN_NEXT_STEPS]),
-        F.array(F.lit(""), F.lit(RULE_LINE)),
+    head = F.array(
+        F.concat(F.lit("留客计划："), known(F.col("customerName")), F.lit("，编号 "),
+                 known(F.col(config.KEY))),
+        F.concat(F.lit("风险："), known(tier), F.lit("，离网可能 "),
+                 known(percent_text(F.col("churn_proba")))),
+        F.concat(F.lit("现状：合同 "), known(F.col("Contract")), F.lit("，网络 "),
+                 known(F.col("InternetService")), F.lit("，在网月数 "), known(months),
+                 F.lit("，月费 "), known(money)),
     )
-    return F.array_join(lines, "\n")
+    sections = [
+        ("离网原因", F.when(F.size(reasons) > 0, reasons).otherwise(F.array(F.lit(UNKNOWN)))),
+        ("针对此客户", steps),
+        ("本级别的做法", playbook_columns(F.col("risk_level"))["plan_actions"]),
+        ("事后跟进", F.array(*map(F.lit, FOLLOW_UP))),
+    ]
+    return F.array_join(F.concat(head, *[
+        F.when(F.size(items) > 0, F.concat(F.array(F.lit(f"[{title}]")), _numbered(items)))
+        .otherwise(F.array().cast("array<string>")) for title, items in sections]), "\n")
 
 
 # ---- chat requests ---------------------------------------------------------------------------
 
 
 def plan_request_user_text(rows: DataFrame) -> Column:
-    """The user message of a plan request: ID, probability, tier, present profile fields,
-    five numbered reasons and the summary. ``reasons`` is the explanation array."""
-    label = F.coalesce(scoring.tier_label(F.col("risk_level")), F.col("risk_level"))
-    fields = []
-    for f in config.REQUEST_PROFILE_FIELDS:
-        val = F.col(f)
-        text = plain_number_text(val) if f in config.NUMERIC_FEATURES else val
-        fields.append(F.when(val.isNotNull(), F.concat(
-            F.lit(f"  - {config.FIELD_DISPLAY_NAMES.get(f, f)}: "), text)))
-    profile = F.array_compact(F.array(*fields))
-    reasons = F.transform(F.col("reasons"), lambda r, i: F.concat(
-        F.lit("  "), (i + 1).cast("string"), F.lit(". "), r["description"],
-        F.lit("（贡献度: "), decimal_text(r["contribution"], 4), F.lit("）")))
+    """The user message of a plan request: ID, probability, tier, the profile fields that are
+    known, the numbered reasons and their summary. ``reasons`` is the explanation array."""
+    tier = F.coalesce(scoring.tier_label(F.col("risk_level")), F.col("risk_level"))
+    profile = F.concat_ws("；", *[
+        F.concat(F.lit(config.FIELD_DISPLAY_NAMES[name] + "="),
+                 plain_number_text(F.col(name)) if name in config.NUMERIC_FEATURES
+                 else F.col(name))
+        for name in config.REQUEST_PROFILE_FIELDS])
     return F.concat_ws(
         "\n",
-        F.concat(F.lit("客户ID: "), F.col(config.KEY)),
-        F.concat(F.lit("流失概率: "), percent_text(F.col("churn_proba")), F.lit("  风险等级: "),
-                 label),
-        F.when(F.size(profile) > 0, F.concat(F.lit("客户基本信息:\n"), F.array_join(profile, "\n"))),
-        F.lit(""),
-        F.lit("流失风险因素分析（模型归因）:"),
-        F.array_join(reasons, "\n"),
-        F.lit(""),
-        F.concat(F.lit("分析摘要: "), F.coalesce(F.col("summary"), F.lit(""))),
-        F.lit(""),
-        F.lit("请生成针对该客户的个性化挽留方案："),
+        F.concat(F.lit("客户 "), F.col(config.KEY), F.lit("，离网可能 "),
+                 percent_text(F.col("churn_proba")), F.lit("，"), tier),
+        F.when(profile != "", F.concat(F.lit("资料："), profile)),
+        F.lit("模型给出的原因，按影响排列："),
+        F.array_join(_numbered(F.transform("reasons", lambda r: r["description"])), "\n"),
+        F.col("summary"),
     )
 
 
@@ -155,21 +121,15 @@ def plan_requests(targets: DataFrame) -> DataFrame:
 
 # ---- replies ---------------------------------------------------------------------------------
 
-_REPLY_SCHEMA = ("struct<choices: array<struct<message: struct<content: string>>>, "
-                 "_corrupt_record: string>")
-
-
 def usable_replies(responses: DataFrame) -> DataFrame:
-    """Replies with status 200 and strictly valid JSON holding non-empty content."""
-    parsed = responses.select(
-        "response_id", config.KEY, "requested_at", "status",
-        F.from_json("body", _REPLY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                            "mode": "PERMISSIVE"}).alias("j"))
-    content = F.col("j.choices")[0]["message"]["content"]
-    return parsed.filter(
-        (F.col("status") == 200) & F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
-        & content.isNotNull() & (F.length(content) > 0)
-    ).select("response_id", config.KEY, "requested_at", content.alias("content"))
+    """Replies with status 200 whose body is one JSON value holding a non-empty string."""
+    parsed = responses.where("status = 200").withColumn("reply", F.try_variant_get(
+        F.try_parse_json("body"), "$.choices[0].message.content", "variant"))
+    content = F.try_variant_get("reply", "$", "string")
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    return parsed.where(one_value & (F.schema_of_variant("reply") == "STRING")).select(
+        "response_id", config.KEY, "requested_at", content.alias("content")
+    ).where(F.length("content") > 0)
 
 
 def latest_usable_reply(responses: DataFrame) -> DataFrame:
@@ -181,84 +141,50 @@ def latest_usable_reply(responses: DataFrame) -> DataFrame:
 
 
 def resolve_plans(targets: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per target: the cleaned service reply when a usable one exists, else the rule plan."""
+    """Per target: the repaired service reply, or the rule plan where there is none or nothing is
+    left of it."""
     ids = targets.select(config.KEY)
-    replies = latest_usable_reply(responses.join(ids, config.KEY, "left_semi"))
+    replies = latest_usable_reply(responses.join(ids, config.KEY, "left_semi")).select(
+        config.KEY, "response_id", clean_completion(F.col("content")).alias("repaired")
+    ).where("repaired <> ''")
     joined = targets.join(replies, config.KEY, "left")
-    service = F.col("response_id").isNotNull()
     return joined.select(
         "*",
-        F.when(service, "service").otherwise("rule").alias("plan_source"),
-        F.when(service, clean_completion(F.col("content"))).otherwise(rule_plan(joined))
-        .alias("plan"),
-    ).drop("content")
+        F.when(F.col("response_id").isNotNull(), "service").otherwise("rule").alias("plan_source"),
+        F.coalesce("repaired", rule_plan(joined)).alias("plan"),
+    ).drop("repaired")
 
 
 # ---- text repair -----------------------------------------------------------------------------
 
-_DOUBLED_COMPLETION = ["针对", "优先", "挽留", "方案"]
-_DOUBLED_DISPLAY = ["针对", "优先", "挽留", "方案", "服务", "客户", "合同", "二", "一", "三", "四",
-                    "对", "可能", "问题"]
+#: What to repair within the lines of a generated text, and why.
+_REPAIRS = [
+    (r"\uFFFD", ""),  # bytes that could not be decoded
+    (r"([\u4E00-\u9FFF])\1{3,}", "$1"),  # a character that got stuck
+    (r"([\u4E00-\u9FFF]{2,6})\1+", "$1"),  # a word said twice
+    (r"(\d%)\d+(?![\d.%])", "$1"),  # digits glued to a percentage
+    (r"(?m)(?<![\d.])(\d+)(?:[ \t]+\d{1,3})+[ \t]*$", "$1"),  # short numbers trailing another one
+    (r"(?m)^[ \t]*(\d{1,2})[ \t]*[.、．)）][ \t]*(?!\d)", "$1. "),  # one style of list numbers
+    (r"(?m)^[ \t]*([一二三四五六七八九十]{1,2})[ \t]*[、.．][ \t]*", "$1、"),  # and of headings
+]
+_NO_CONTENT = r"(?i)(user|assistant|system)[:：]?|`{3,}\w*|"
 
 
 def clean_completion(text: Column) -> Column:
-    """Ordered repair of generated plan text: role lines, replacement-character debris, doubled
-    words, code fences, run-together numbering, stray digits, character runs, then per line
-    trimming, dropping empty lines and restoring section numbers."""
-    t = F.coalesce(text, F.lit(""))
-    t = F.regexp_replace(t, r"(?m)^(?:user|assistant)[ \t\r]*$", "")
-    t = F.regexp_replace(t, "�[\"']?\\*\\*", "**")
-    t = F.regexp_replace(t, "�[\"'`*“”‘’]+", "")
-    for w in _DOUBLED_COMPLETION:
-        t = F.regexp_replace(t, w + w, w)
-    t = F.regexp_replace(t, r"(?m)^```\w*[ \t]*", "")
-    t = F.regexp_replace(t, r"(?m)```[ \t]*$", "")
-    t = F.regexp_replace(t, r"(\d)\s+(\d)", "$1. $2")
-    t = F.regexp_replace(t, r"(\d)\.(\d)\.(\d)\.(\d)", "$1. $2. $3. $4")
-    t = F.regexp_replace(t, r"(\d+\.\d+)%\d+", "$1%")
-    t = F.regexp_replace(t, r"(\d+)%\d+", "$1%")
-    t = F.regexp_replace(t, r"(?m)[ \t]+\d+[ \t]*$", "")
-    t = F.regexp_replace(t, r"([一-龥])\1{2,}", "$1$1")
-    lines = F.transform(F.split(t, "\n"), lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
-    lines = F.filter(lines, lambda s: F.length(s) > 0)
-
-    def renumber(s):
-        s = F.regexp_replace(s, r"^(\d+)\s+(\d+\.)", "$1. $2")
-        numbered = s.startswith("1.") | s.startswith("2.") | s.startswith("3.")
-        rest = F.substring(s, 4, 1 << 30)
-        return (F.when(numbered & (s.contains("核心") | s.contains("流失原因")),
-                       F.concat(F.lit("一、"), rest))
-                .when(numbered & (s.contains("挽留") | s.contains("措施")),
-                      F.concat(F.lit("二、"), rest))
-                .when(numbered & (s.contains("优先级") | s.contains("建议")),
-                      F.concat(F.lit("三、"), rest))
-                .otherwise(s))
-
-    return F.array_join(F.transform(lines, renumber), "\n")
-
-
-def clean_display_text(text: Column, drop_signs: bool = True) -> Column:
-    """A harsher one-line clean-up for dashboard feeds: list markers, bracketed percentages,
-    contribution figures, trailing punctuation, junk runs, all white space to one space, signs
-    (switchable), doubled words and section marks; texts of three characters or fewer vanish."""
-    t = F.coalesce(text, F.lit(""))
-    t = F.regexp_replace(t, r"\n[A-Z]\.", "\n")
-    t = F.regexp_replace(t, r"\nZ+\s*", "\n")
-    t = F.regexp_replace(t, r"\n\d+\.\s*", "\n")
-    t = F.regexp_replace(t, "（[^）]*%[^）]*）", "")
-    t = F.regexp_replace(t, r"贡献度[：:]\s*[\d.%,]+", "")
-    t = F.regexp_replace(t, r"，+\s*$", "")
-    t = F.regexp_replace(t, r"\.\s*$", "")
-    t = F.regexp_replace(t, "，+", "，")
-    t = F.regexp_replace(t, "Z{2,}", "")
-    t = F.regexp_replace(t, r"(?U)\s+", " ")
-    if drop_signs:
-        t = F.regexp_replace(t, r"[+\-]+", "")
-    t = F.regexp_replace(t, r"(?m)^\s*n\s*", "")
-    for w in _DOUBLED_DISPLAY:
-        t = F.regexp_replace(t, w + w, w)
-    t = F.regexp_replace(t, "三、三、", "三、")
-    t = F.regexp_replace(t, "二、二、", "二、")
-    t = F.regexp_replace(t, r"(?U)^\s+|\s+$", "")
-    t = F.when(F.length(t) > 3, t).otherwise(F.lit(""))
-    return F.regexp_replace(t, " +", " ")
+    """Repairs a generated plan text without joining its lines or changing other numbers.
+
+    Lines that hold only a speaker's role or a code fence go, as do empty ones.
+    """
+    for pattern, repaired in _REPAIRS:
+        text = F.regexp_replace(text, pattern, repaired)
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\R"),
+                        lambda line: F.regexp_replace(line, r"(?U)^\s+|\s+$", ""))
+    return F.array_join(F.filter(lines, lambda line: ~line.rlike(f"^(?:{_NO_CONTENT})$")), "\n")
+
+
+def clean_display_text(text: Column) -> Column:
+    """A repaired text as one line for a dashboard: no list marks, emphasis or model figures."""
+    lines = F.transform(F.split(clean_completion(text), "\n"), lambda line: F.regexp_replace(
+        line, r"^(?:\d{1,2}\. |[一二三四五六七八九十]{1,2}、|[-*#•]+ )|\*\*|（贡献度[^）]*）", ""))
+    line = F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    return F.regexp_replace(F.regexp_replace(line, r"(?U)\s+", " "), "[，；、, ]+$", "")

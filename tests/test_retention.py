@@ -21,29 +21,49 @@ def test_mask_phone(spark):
     assert got == ["100****1234", "+86****1111", "138****2222", None]
 
 
-def test_clean_completion_examples(spark):
+def test_clean_completion_repairs_noise_and_keeps_content(spark):
     # Made-up reply texts for the test, shaped like noisy generated plans.
-    values = ["增长 60.6%4", "好好好好服务", "1. 核心原因：合同到期", "assistant\n2. 挽留措施\nuser",
-              "```json\n针对针对客户\n```", "赠送积分 500 300", "3. 优先级建议 7"]
-    got = [r[0] for r in _texts(spark, values).select(
+    cases = {
+        "月租优惠 15%20": "月租优惠 15%",
+        "好好好好服务": "好服务",
+        "assistant\n2、挽留措施\nuser": "2. 挽留措施",
+        "```json\n针对针对客户\n```": "针对客户",
+        "赠送积分 500 300": "赠送积分 500",
+        "满意度 4 5 6": "满意度 4",
+        "赠送积分 500\n3. 优先级：高": "赠送积分 500\n3. 优先级：高",
+        "请拨打 10086": "请拨打 10086",
+        "折扣 20%-30%": "折扣 20%-30%",
+        "1.1.1.1 版本说明": "1.1.1.1 版本说明",
+        " \n```\nuser": "",
+    }
+    got = [r[0] for r in _texts(spark, [*cases]).select(
         retention.clean_completion(F.col("t"))).collect()]
-    assert got[0] == "增长 60.6%"
-    assert got[1] == "好好服务"
-    assert got[2] == "一、核心原因：合同到期"
-    assert got[3] == "二、挽留措施"
-    assert got[4] == "针对客户"
-    assert got[5] == "赠送积分 500."
-    assert got[6] == "三、优先级建议"
-
-
-def test_clean_display_text_examples(spark):
-    values = ["Month-to-month", "abc", None, "客户客户流失（贡献度 12%）原因，，", "1+1"]
-    got = [r[0] for r in _texts(spark, values).select(
+    assert got == [*cases.values()]
+
+
+def test_clean_display_text_is_one_line_with_its_meaning(spark):
+    cases = {
+        "Month-to-month": "Month-to-month",
+        "no internet": "no internet",
+        "折扣 20%-30%": "折扣 20%-30%",
+        "1. **重点** 关注账单\n2. 回访，，": "重点 关注账单 回访",
+        "客户客户流失（贡献度: 0.12）原因": "客户流失原因",
+        None: "",
+    }
+    got = [r[0] for r in _texts(spark, [*cases]).select(
         retention.clean_display_text(F.col("t"))).collect()]
-    assert got[0] == "Monthtomonth"
-    assert got[1] == "" and got[2] == ""
-    assert got[3] == "客户流失原因"
-    assert got[4] == ""
+    assert got == [*cases.values()]
+
+
+def test_only_strict_json_with_a_string_is_usable(spark):
+    # Made-up reply bodies for the test.
+    good = '{"choices": [{"message": {"content": "a"}}]}'
+    bodies = [good, good + " x", good.replace('"', "'"), good.replace('"a"', "5"),
+              good.replace('"a"', "{}"), good.replace('"a"', '""'), good[:-3], None]
+    rows = [(i, "c", dt.datetime(2024, 4, 6), 200, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "response_id long, customerID string, requested_at timestamp, "
+                                     "status int, body string")
+    assert [r["response_id"] for r in retention.usable_replies(df).collect()] == [0]
 
 
 def _targets(spark):
@@ -78,11 +98,11 @@ def test_resolve_plans_sources_and_fallback(spark):
            retention.resolve_plans(_targets(spark), _responses(spark)).collect()}
     assert set(out) == {"c1", "c2", "c3", "c4"}
     assert out["c1"]["plan_source"] == "service" and out["c1"]["response_id"] == 2
-    assert out["c1"]["plan"] == "一、核心原因：价格"
+    assert out["c1"]["plan"] == "1. 核心原因：价格"
     for k in ("c2", "c3", "c4"):
         assert out[k]["plan_source"] == "rule" and out[k]["response_id"] is None
         assert out[k]["plan"]
-    assert "1. 价格高" not in out["c2"]["plan"] and "摘要" in out["c2"]["plan"]
+    assert "1) 摘要" in out["c2"]["plan"]
 
 
 def test_rule_plan_content(spark):
@@ -90,12 +110,12 @@ def test_rule_plan_content(spark):
         "customerID", retention.rule_plan(_targets(spark)).alias("p")).collect()}
     p1 = plans["c1"]
     assert "张三" in p1 and "c1" in p1 and "[高风险]" in p1 and "90.0%" in p1
-    assert "  1. 价格高" in p1 and "  2. 服务差" in p1
-    assert "138****1111" in p1 and "¥96" in p1
+    assert "1) 价格高" in p1 and "2) 服务差" in p1
+    assert "138****1111" in p1 and "95.50元" in p1
     for action in config.PLAYBOOKS["HIGH"][:4]:
         assert action in p1
     assert config.PLAYBOOKS["HIGH"][4] not in p1
-    assert "138" not in plans["c3"].split("【通用挽留措施】")[0].split("【针对性挽留措施】")[1]
+    assert "联系电话" not in plans["c3"] and "[针对此客户]" not in plans["c3"]
 
 
 def test_plan_requests_table(spark):
@@ -106,7 +126,7 @@ def test_plan_requests_table(spark):
         targets = targets.withColumn(c, F.lit(None).cast("string"))
     req = {r["customerID"]: r for r in retention.plan_requests(targets).collect()}
     assert len(req) == 4 and req["c1"]["max_tokens"] == 800 and req["c1"]["temperature"] == 0.7
-    assert "客户ID: c1" in req["c1"]["user"] and "90.0%" in req["c1"]["user"]
-    assert "  5. 原因5（贡献度: 0.0500）" in req["c1"]["user"]
-    assert "合同类型: Month-to-month" in req["c1"]["user"]
-    assert "客户基本信息" not in req["c2"]["user"]
+    assert "客户 c1，" in req["c1"]["user"] and "90.0%" in req["c1"]["user"]
+    assert "5) 原因5" in req["c1"]["user"]
+    assert "合同类型=Month-to-month" in req["c1"]["user"]
+    assert "资料：" not in req["c2"]["user"]

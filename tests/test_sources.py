@@ -69,8 +69,8 @@ def test_warning_feed(spark, scratch):
                                     .otherwise(F.lit(12.345)))
     feed = {r["id"]: r for r in feeds.warning_feed(rep).collect()}
     assert feed["K000"]["m"] == 0.0 and feed["K001"]["m"] == 12.34
-    # The cut text ends in "..." and the display clean-up then trims one trailing full stop.
-    assert feed["K029"]["rs"].endswith("..") and len(feed["K029"]["rs"]) == 102
+    # A long reason is cut to 100 characters and marked with three full stops, which stay.
+    assert feed["K029"]["rs"].endswith("r...") and len(feed["K029"]["rs"]) == 103
     assert feed["K000"]["n"] == "K000"
     csv_io.write_json(feeds.warning_feed(rep), os.path.join(scratch, "feed"))
     assert spark.read.json(os.path.join(scratch, "feed")).count() == 30
