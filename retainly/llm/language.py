@@ -75,18 +75,18 @@ class SuffixAutomaton:
                 self.moves[state, c] = to
 
     def phrases(self, columns: list[np.ndarray]) -> np.ndarray:
-        """The number of longest matches that each text needs.
+        """The number of longest matches that each text needs; an unknown symbol is one of its own.
 
         ``columns[j]`` has the symbol at place ``j`` of each text that is so long, longest first.
         """
         symbols, flat = self.moves.shape[1], self.moves.ravel()
         state = np.zeros(len(columns[0]), np.int64)
-        count = np.ones(len(state), np.int64)
+        count = np.zeros(len(state), np.int64)
         for column in columns:
             here = state[:len(column)]
             to = flat[here * symbols + column]
             ended = to == 0
-            count[:len(column)] += ended
+            count[:len(column)] += ended | (here == 0)
             state[:len(column)] = np.where(ended, flat[column], to)
         return count
 
