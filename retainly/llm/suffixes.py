@@ -125,12 +125,12 @@ def repeated_spans(texts: DataFrame, size: int, batch: int = 4096) -> DataFrame:
     found = anchor_table(texts, size)
     again = found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"),
-    ).where("n > 1").select("anchor", "mixed")
+    ).where("n > 1").select("anchor", "mixed").checkpoint()  # so that a hot anchor's join can split
     found = found.join(again, "anchor").checkpoint()
 
     mixed = found.where("mixed")
     kinds = mixed.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one")).checkpoint()
     members = mixed.join(kinds, ["anchor", "whole"])
     equal = found.where("not mixed").unionByName(members.where("n > 1").select(found.columns))
     chosen = members.where(F.struct("row", "first") == F.col("one")).groupBy("row").agg(
