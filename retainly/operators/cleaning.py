@@ -190,22 +190,22 @@ def mode_of(counts: dict[str, int]) -> str | None:
 
 def column_moments(df: DataFrame, cols: Sequence[str], numeric: Sequence[str]
                    ) -> dict[str, dict[str, float]]:
-    """Missing count of every column and, for the numeric ones, non-null count, sum, sum of
-    squares and an estimate of the number of distinct values, in one pass."""
+    """Missing count of every column and, for the numeric ones, non-null count, mean,
+    population variance and an estimate of the number of distinct values, in one pass."""
     aggs = []
     for c in cols:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"m_{c}"))
         if c in numeric:
             x = F.col(c).cast("double")
-            aggs += [F.count(x).alias(f"n_{c}"), F.sum(x).alias(f"s_{c}"),
-                     F.sum(x * x).alias(f"q_{c}"), F.approx_count_distinct(x).alias(f"d_{c}")]
+            aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"a_{c}"),
+                     F.var_pop(x).alias(f"v_{c}"), F.approx_count_distinct(x).alias(f"d_{c}")]
     row = df.agg(*aggs).collect()[0]
     out: dict[str, dict[str, float]] = {}
     for c in cols:
         out[c] = {"missing": int(row[f"m_{c}"])}
         if c in numeric:
-            out[c].update(n=int(row[f"n_{c}"]), sum=row[f"s_{c}"] or 0.0,
-                          sumsq=row[f"q_{c}"] or 0.0, distinct=int(row[f"d_{c}"]))
+            out[c].update(n=int(row[f"n_{c}"]), mean=row[f"a_{c}"],
+                          variance=row[f"v_{c}"], distinct=int(row[f"d_{c}"]))
     return out
 
 

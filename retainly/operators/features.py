@@ -180,7 +180,7 @@ def fit_all(coerced: DataFrame) -> Preprocessing:
 
     Ordinal vocabularies are the distinct non-null raw values (a fill value is always one of
     them), and the mean and population deviation of a filled column follow from the raw
-    column's count, sum and sum of squares plus its fill value, so no pass over filled rows is
+    column's count, mean and variance plus its fill value, so no pass over filled rows is
     needed."""
     moments = cleaning.column_moments(coerced, config.FEATURES, config.NUMERIC_FEATURES)
     distinct = {c: moments[c]["distinct"] for c in config.NUMERIC_FEATURES}
@@ -201,17 +201,15 @@ def fit_all(coerced: DataFrame) -> Preprocessing:
     for c in config.SCALED_FEATURES:
         m = moments[c]
         fill = medians.get(c)
-        n, total, sq = m["n"], m["sum"], m["sumsq"]
-        if fill is not None:
-            n, total, sq = n + m["missing"], total + m["missing"] * fill, \
-                sq + m["missing"] * fill * fill
-        if n == 0:
+        if m["n"] == 0:
             means[c], sds[c] = None, 1.0
             continue
-        mean = total / n
-        var = max(sq / n - mean * mean, 0.0)
-        sd = var ** 0.5
-        means[c], sds[c] = mean, (sd if sd > 0 else 1.0)
+        # Filled rows join as a group of equal values. Deviations are combined, never the
+        # difference of large sums, so a constant column has exactly none.
+        share = m["missing"] / (m["n"] + m["missing"])
+        apart = fill - m["mean"]
+        means[c] = m["mean"] + share * apart
+        sds[c] = ((1 - share) * (m["variance"] + share * apart * apart)) ** 0.5 or 1.0
     return Preprocessing(fills, vocab, means, sds)
 
 

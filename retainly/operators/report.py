@@ -134,8 +134,13 @@ def histogram(values: DataFrame, groups: list[str], value: str, bins: int) -> Da
                          F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("hi"))
     stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     # One statistics row per group: broadcast to bin every value without a shuffle of values.
-    binned = v.join(F.broadcast(stats), groups).withColumn(
-        "bin", F.least(F.floor((F.col(value) - F.col("lo")) / F.col("w")), F.lit(bins - 1))
+    # Rounding can put a value on an edge into the bin beside it; the edges returned decide.
+    near = F.least(F.floor((F.col(value) - F.col("lo")) / F.col("w")), F.lit(bins - 1))
+    binned = v.join(F.broadcast(stats), groups).withColumn("near", near).withColumn(
+        "bin", F.when(F.col(value) < F.col("lo") + F.col("near") * F.col("w"), F.col("near") - 1)
+        .when((F.col("near") < bins - 1)
+              & (F.col(value) >= F.col("lo") + (F.col("near") + 1) * F.col("w")), F.col("near") + 1)
+        .otherwise(F.col("near"))
         .cast("int"))
     counts = binned.groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*groups, "n", "lo", "w",

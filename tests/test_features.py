@@ -101,3 +101,12 @@ def test_features_and_label(spark):
     labelled = features.features_and_label(clean).collect()
     assert len(labelled) == 4
     assert {r["label"] for r in labelled} == {0.0}
+
+
+def test_a_constant_column_is_only_centred(spark):
+    row = {c: 1.0 if c in config.NUMERIC_FEATURES else "No" for c in config.FEATURES}
+    row["MonthlyCharges"] = 70.35
+    kinds = ", ".join(f"{c} {'double' if c in config.NUMERIC_FEATURES else 'string'}"
+                      for c in config.FEATURES)
+    df = spark.createDataFrame([tuple(row.values())] * 7043, kinds)
+    assert features.fit_all(df).sds["MonthlyCharges"] == 1.0

@@ -101,3 +101,11 @@ def test_top_risk_scopes(spark, scores):
     attached = report.attach_attributes(scores, _clean(spark))
     by_contract = report.score_by_contract(attached).collect()
     assert [(r["Contract"], r["customers"], r["high"]) for r in by_contract] == [("Month-to-month", 1, 1)]
+
+
+def test_histogram_values_lie_within_their_edges(spark):
+    values = [i / 400 for i in range(220, 401)]
+    rows = spark.createDataFrame([("HIGH", v) for v in values], "risk_level string, churn_proba double")
+    for b in report.risk_histogram(rows).collect():
+        inside = [v for v in values if b["edge_lo"] <= v and (v < b["edge_hi"] or b["bin"] == 19)]
+        assert b["count"] == len(inside)
