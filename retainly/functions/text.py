@@ -64,8 +64,3 @@ def decimal_text(c: Column, digits: int) -> Column:
 def percent_text(c: Column) -> Column:
     """A fraction as a one-decimal percent text, correctly rounded ('54.3%')."""
     return F.concat(decimal_text(c * 100, 1), F.lit("%"))
-
-
-def first_chars(c: Column, n: int) -> Column:
-    """The first ``n`` characters."""
-    return F.substring(c, 1, n)

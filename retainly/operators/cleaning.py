@@ -42,11 +42,17 @@ def missing_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     return {c: int(row[c]) for c in cols}
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column, fill): the exact median of each column's non-null values, the mean of the two
-    middle values for an even count; null for a column without values."""
-    counts = (_unpivot(df, cols, "double").filter(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, value, n): how often each non-null value of each column occurs. Numbers are counted
+    by their text form, which parses back to the same double."""
+    return (_unpivot(df, cols, "string").filter(F.col("value").isNotNull())
+            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def medians_of_counts(counts: DataFrame) -> DataFrame:
+    """(column, fill): the exact median of each column of a ``value_counts`` table, the mean of the
+    two middle values for an even count."""
+    counts = counts.withColumn("value", F.col("value").cast("double"))
     ranked = ordered_positions(counts, ["column"], [F.col("value").asc()], sum_cols=["n"])
     totals = counts.groupBy("column").agg(F.sum("n").alias("total"))
     lo_k = F.floor((F.col("total") + 1) / 2)
@@ -56,62 +62,26 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.min(F.when((start < lo_k) & (lo_k <= F.col("cum_n")), F.col("value"))).alias("lo"),
         F.min(F.when((start < hi_k) & (hi_k <= F.col("cum_n")), F.col("value"))).alias("hi"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(picked, "column", "left").select(
-        "column", ((F.col("lo") + F.col("hi")) / 2).alias("fill"))
-
-
-SMALL_DISTINCT = 200_000
-
-
-def _median_of_counts(counts: list[tuple[float, int]]) -> float | None:
-    total = sum(n for _, n in counts)
-    if total == 0:
-        return None
-    lo_k, hi_k = (total + 1) // 2, total // 2 + 1
-    seen, lo, hi = 0, None, None
-    for value, n in sorted(counts):
-        if lo is None and seen + n >= lo_k:
-            lo = value
-        if seen + n >= hi_k:
-            hi = value
-            break
-        seen += n
-    return (lo + hi) / 2
-
-
-def median_of_text_counts(counts: dict[str, int]) -> float | None:
-    """Exact median from counts keyed by the text form of each number."""
-    return _median_of_counts([(float(v), n) for v, n in counts.items()])
-
-
-def medians_adaptive(df: DataFrame, cols: Sequence[str],
-                     distinct: dict[str, int] | None = None) -> dict[str, float | None]:
-    """Exact medians. A column whose (estimated) number of distinct values is small has its
-    value-count table, a statistic bounded by that number, brought to the driver; any other
-    column uses the distributed ``exact_medians``."""
-    if distinct is None:
-        row = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in cols]).collect()[0]
-        distinct = {c: int(row[c]) for c in cols}
-    small = [c for c in cols if distinct.get(c, SMALL_DISTINCT) * 2 < SMALL_DISTINCT]
-    large = [c for c in cols if c not in small]
-    out: dict[str, float | None] = {}
-    if not cols:
-        return out
-    if small:
-        counts = (_unpivot(df, small, "double").filter(F.col("value").isNotNull())
-                  .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-        rows = counts.limit(SMALL_DISTINCT * len(small) + 1).collect()
-        if len(rows) > SMALL_DISTINCT * len(small):
-            large += small
-        else:
-            per: dict[str, list[tuple[float, int]]] = {c: [] for c in small}
-            for r in rows:
-                per[r["column"]].append((r["value"], int(r["n"])))
-            out.update({c: _median_of_counts(per[c]) for c in small})
-    if large:
-        out.update({r["column"]: r["fill"] for r in exact_medians(df, large).collect()})
-    return out
+    return picked.select("column", ((F.col("lo") + F.col("hi")) / 2).alias("fill"))
+
+
+def modes_of_counts(counts: DataFrame) -> DataFrame:
+    """(column, fill): the most frequent value of each column of a ``value_counts`` table, ties to
+    the smallest in byte order."""
+    best = F.min(F.struct((-F.col("n")).alias("neg"), "value"))
+    return counts.groupBy("column").agg(best.alias("b")).select("column",
+                                                                F.col("b.value").alias("fill"))
+
+
+def _every_column(fills: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """A row for each column, with a null fill where it has no value."""
+    names = fills.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(fills, "column", "left")
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, fill): the exact median of each column; null for a column without values."""
+    return _every_column(medians_of_counts(value_counts(df, cols)), cols)
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -123,13 +93,8 @@ def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -
 
 
 def modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column, fill): the most frequent non-null text, ties to the smallest in byte order."""
-    counts = (_unpivot(df, cols, "string").filter(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    best = counts.groupBy("column").agg(F.min(F.struct((-F.col("n")).alias("neg"), "value"))
-                                        .alias("b"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(best, "column", "left").select("column", F.col("b.value").alias("fill"))
+    """(column, fill): the most frequent text of each column; null for a column without values."""
+    return _every_column(modes_of_counts(value_counts(df, cols)), cols)
 
 
 @dataclass
@@ -161,77 +126,42 @@ class Fills:
         return Fills(dict(d["medians"]), dict(d["modes"]), dict(d.get("missing", {})))
 
 
-MAX_CATEGORIES = 100_000
-
-
-def text_value_counts(df: DataFrame, cols: Sequence[str], limit: int = MAX_CATEGORIES
-                      ) -> dict[str, dict[str, int]]:
-    """Counts of each non-null value of each column (as text), as a local table. The columns
-    are categorical, or numeric with few distinct values, so the table is bounded (checked).
-    Numbers are counted by their text form, which Spark writes so that it parses back to the
-    same double."""
-    counts = (_unpivot(df, cols, "string").filter(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    rows = counts.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("text features have too many distinct values to treat as categories")
-    out: dict[str, dict[str, int]] = {c: {} for c in cols}
-    for r in rows:
-        out[r["column"]][r["value"]] = int(r["n"])
-    return out
-
-
-def mode_of(counts: dict[str, int]) -> str | None:
-    """Most frequent value, ties to the smallest in byte order."""
-    if not counts:
-        return None
-    return min(counts, key=lambda v: (-counts[v], v.encode("utf-8")))
-
-
 def column_moments(df: DataFrame, cols: Sequence[str], numeric: Sequence[str]
                    ) -> dict[str, dict[str, float]]:
-    """Missing count of every column and, for the numeric ones, non-null count, mean,
-    population variance and an estimate of the number of distinct values, in one pass."""
+    """Missing count of every column and, for the numeric ones, non-null count, mean and
+    population variance, in one pass."""
     aggs = []
     for c in cols:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"m_{c}"))
         if c in numeric:
             x = F.col(c).cast("double")
             aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"a_{c}"),
-                     F.var_pop(x).alias(f"v_{c}"), F.approx_count_distinct(x).alias(f"d_{c}")]
+                     F.var_pop(x).alias(f"v_{c}")]
     row = df.agg(*aggs).collect()[0]
     out: dict[str, dict[str, float]] = {}
     for c in cols:
         out[c] = {"missing": int(row[f"m_{c}"])}
         if c in numeric:
             out[c].update(n=int(row[f"n_{c}"]), mean=row[f"a_{c}"],
-                          variance=row[f"v_{c}"], distinct=int(row[f"d_{c}"]))
+                          variance=row[f"v_{c}"])
     return out
 
 
-def fit_fills(coerced: DataFrame, approximate: bool = False,
-              text_counts: dict[str, dict[str, int]] | None = None) -> Fills:
+def fit_fills(coerced: DataFrame, approximate: bool = False) -> Fills:
     """Fill values of the 19 features over ``coerced`` (numeric features already doubles)."""
-    med_df = (approx_medians if approximate else exact_medians)(coerced, config.NUMERIC_FEATURES)
-    med = {r["column"]: r["fill"] for r in med_df.collect()}
-    if text_counts is None:
-        text_counts = text_value_counts(coerced, config.TEXT_FEATURES)
-    mode = {c: mode_of(text_counts[c]) for c in config.TEXT_FEATURES}
-    missing = missing_counts(coerced, config.FEATURES)
-    return Fills(med, mode, missing)
+    medians = (approx_medians if approximate else exact_medians)(coerced, config.NUMERIC_FEATURES)
+    return Fills({r["column"]: r["fill"] for r in medians.collect()},
+                 {r["column"]: r["fill"] for r in modes(coerced, config.TEXT_FEATURES).collect()},
+                 missing_counts(coerced, config.FEATURES))
 
 
 def median_table(coerced: DataFrame, approximate: bool = False) -> DataFrame:
     """(column, missing, fill) for the four numeric features."""
     cols = config.NUMERIC_FEATURES
-    moments = column_moments(coerced, cols, cols)
-    if approximate:
-        fills = {r["column"]: r["fill"] for r in approx_medians(coerced, cols).collect()}
-    else:
-        fills = medians_adaptive(coerced, cols, {c: moments[c]["distinct"] for c in cols})
-    return coerced.sparkSession.createDataFrame(
-        [(c, moments[c]["missing"], fills.get(c)) for c in cols],
-        "column string, missing bigint, fill double")
+    missing = coerced.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).unpivot(
+        [], cols, "column", "missing")
+    fills = (approx_medians if approximate else exact_medians)(coerced, cols)
+    return missing.join(fills, "column").select("column", "missing", "fill")
 
 
 def mode_table(snap: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ..functions.text import is_positive_label
 from . import cleaning
 from .cleaning import Fills, clean_snapshot, coerce_numeric
 
+#: Different values that an ordinal feature may have; its codes are part of the fitted state.
 MAX_VOCABULARY = 100_000
 
 
@@ -40,16 +42,15 @@ def _byte_sorted(values):
     return sorted(values, key=lambda s: s.encode("utf-8"))
 
 
-def fit_vocabulary(clean: DataFrame) -> dict[str, list[str]]:
-    """Sorted distinct non-null values (byte order) of each ordinal feature."""
-    pairs = (clean.select(*config.ORDINAL_FEATURES)
-             .unpivot([], config.ORDINAL_FEATURES, "column", "value")
-             .filter(F.col("value").isNotNull()).distinct())
-    sizes = pairs.groupBy("column").count().collect()
-    if any(r["count"] > MAX_VOCABULARY for r in sizes):
-        raise ValueError("an ordinal feature has too many distinct values to encode")
+def fit_vocabulary(counts: DataFrame) -> dict[str, list[str]]:
+    """Sorted values (byte order) of each ordinal feature in a table of value counts."""
+    pairs = counts.filter(F.col("column").isin(config.ORDINAL_FEATURES)).select("column", "value")
+    most = MAX_VOCABULARY * len(config.ORDINAL_FEATURES)
+    rows = pairs.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError("the ordinal features have too many distinct values to encode")
     vocab: dict[str, list[str]] = {c: [] for c in config.ORDINAL_FEATURES}
-    for r in pairs.collect():
+    for r in rows:
         vocab[r["column"]].append(r["value"])
     return {c: _byte_sorted(v) for c, v in vocab.items()}
 
@@ -170,7 +171,7 @@ class Preprocessing:
 
 def fit_preprocessing(clean: DataFrame, fills: Fills) -> Preprocessing:
     """Vocabularies and scaling fitted on clean rows, with the given fill values."""
-    vocab = fit_vocabulary(clean)
+    vocab = fit_vocabulary(cleaning.value_counts(clean, config.ORDINAL_FEATURES))
     means, sds = fit_scaling(clean)
     return Preprocessing(fills, vocab, means, sds)
 
@@ -183,19 +184,17 @@ def fit_all(coerced: DataFrame) -> Preprocessing:
     column's count, mean and variance plus its fill value, so no pass over filled rows is
     needed."""
     moments = cleaning.column_moments(coerced, config.FEATURES, config.NUMERIC_FEATURES)
-    distinct = {c: moments[c]["distinct"] for c in config.NUMERIC_FEATURES}
-    small = [c for c in config.NUMERIC_FEATURES
-             if distinct[c] * 2 < cleaning.SMALL_DISTINCT]
-    counts = cleaning.text_value_counts(coerced, config.TEXT_FEATURES + small,
-                                        limit=cleaning.MAX_CATEGORIES
-                                        + cleaning.SMALL_DISTINCT * len(small))
-    text_counts = {c: counts[c] for c in config.TEXT_FEATURES}
-    medians = {c: cleaning.median_of_text_counts(counts[c]) for c in small}
-    medians.update(cleaning.medians_adaptive(
-        coerced, [c for c in config.NUMERIC_FEATURES if c not in small], distinct))
-    modes = {c: cleaning.mode_of(text_counts[c]) for c in config.TEXT_FEATURES}
+    counts = cleaning.value_counts(coerced, config.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    is_number = F.col("column").isin(config.NUMERIC_FEATURES)
+    found = {r["column"]: r["fill"]
+             for r in cleaning.medians_of_counts(counts.filter(is_number)).collect()}
+    medians = {c: found.get(c) for c in config.NUMERIC_FEATURES}
+    found = {r["column"]: r["fill"]
+             for r in cleaning.modes_of_counts(counts.filter(~is_number)).collect()}
+    modes = {c: found.get(c) for c in config.TEXT_FEATURES}
     fills = Fills(medians, modes, {c: moments[c]["missing"] for c in config.FEATURES})
-    vocab = {c: _byte_sorted(text_counts[c].keys()) for c in config.ORDINAL_FEATURES}
+    vocab = fit_vocabulary(counts)
+    counts.unpersist()
     means: dict[str, float | None] = {}
     sds: dict[str, float] = {}
     for c in config.SCALED_FEATURES:

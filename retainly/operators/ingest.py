@@ -7,7 +7,9 @@ struct that leads with (file, line), which Spark combines map-side before the sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -20,8 +22,8 @@ VALUE_COLUMNS = config.STANDARD_COLUMNS + [config.REMARK]
 
 def clean_cells(rows: DataFrame) -> DataFrame:
     """Missing-value tokens become null; all other text is kept byte for byte."""
-    return rows.select("src_file", "line_no",
-                       *[null_tokens(F.col(c)).alias(c) for c in VALUE_COLUMNS])
+    return rows.select(*[null_tokens(F.col(c)).alias(c) if c in VALUE_COLUMNS else F.col(c)
+                         for c in rows.columns])
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
@@ -30,21 +32,19 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def loaded_rows(files: DataFrame, rows: DataFrame, require_loadable: bool = True,
-                keep_copies: bool = False) -> DataFrame:
-    """Rows of loadable files, null tokens applied, with ``_source``; copies dropped unless
-    ``keep_copies`` (for consumers such as the first-row ``min`` that copies cannot change).
+def loaded_rows(files: DataFrame, rows: DataFrame, keep_copies: bool = False,
+                columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """``columns`` of the rows of loadable files, missing-value tokens as nulls, with ``_source``.
 
-    Raises ``ValueError`` when no delivered file is loadable.
+    Rows stored twice are dropped unless ``keep_copies`` (for consumers such as the first row per
+    customer that copies cannot change). Raises ``ValueError`` when no delivered file is loadable.
     """
-    catalog, entries = extracts.file_catalog(files, with_rows=True)
-    loadable = catalog.filter(F.col("status") == "loaded").select("src_file", config.SOURCE)
-    if require_loadable and not any(r["status"] == "loaded" for r in entries):
+    loadable = extracts.loadable_files(files)
+    if loadable.isEmpty():
         raise ValueError("no delivered extract is loadable (all empty or without Churn)")
-    rows = rows.join(F.broadcast(loadable.select("src_file")), "src_file", "left_semi")
-    if not keep_copies:
-        rows = drop_copies(rows)
-    return clean_cells(rows).join(F.broadcast(loadable), "src_file", "inner")
+    rows = rows.select("src_file", "line_no", *columns)
+    cells = clean_cells(rows if keep_copies else drop_copies(rows))
+    return cells.join(loadable, "src_file")
 
 
 def first_row_per_customer(loaded: DataFrame) -> DataFrame:
@@ -70,31 +70,16 @@ def snapshot(files: DataFrame, rows: DataFrame, keep_position: bool = False) ->
 
 def dedup_first(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per customer ID: which file and line were kept and how many rows were dropped."""
-    first = first_row_per_customer(loaded_rows(files, rows))
+    first = first_row_per_customer(loaded_rows(files, rows, columns=[config.KEY]))
     return first.select(config.KEY, "src_file", "line_no", "duplicates_removed")
 
 
 def source_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Snapshot rows per source and the total duplicates removed by the merge."""
-    loaded = loaded_rows(files, rows)
-    first = first_row_per_customer(loaded)
-    per_source = (
-        loaded.groupBy(config.SOURCE).agg(F.count(F.lit(1)).alias("loaded"))
-        .join(first.groupBy(config.SOURCE).agg(F.count(F.lit(1)).alias("rows")),
-              config.SOURCE, "left")
-        .fillna(0, ["rows"])
-    )
-    # The per-source table has one row per source tag, so a whole-table window is cheap here.
-    everything = F.sum("loaded").over(_whole()) - F.sum("rows").over(_whole())
-    return (per_source.withColumn("duplicates_removed", everything.cast("long"))
-            .filter(F.col("rows") > 0)
-            .select(config.SOURCE, F.col("rows").cast("long").alias("rows"),
-                    "duplicates_removed"))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy(F.lit(0))
+    first = first_row_per_customer(loaded_rows(files, rows, columns=[config.KEY]))
+    removed = first.agg(F.sum("duplicates_removed")).scalar()
+    return first.groupBy(config.SOURCE).agg(F.count(F.lit(1)).alias("rows")).select(
+        config.SOURCE, "rows", removed.alias("duplicates_removed"))
 
 
 def churn_rate(snap: DataFrame) -> DataFrame:
@@ -122,7 +107,7 @@ def churn_rate_by_source(snap: DataFrame) -> DataFrame:
 def surrogate_key(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows without a customer ID get 'CUST-TEST-' and their 0-based position among such rows
     (file name, then line), padded to five digits; other keys are kept as they are."""
-    loaded = loaded_rows(files, rows).select("src_file", "line_no", config.KEY)
+    loaded = loaded_rows(files, rows, columns=[config.KEY]).drop(config.SOURCE)
     keyed = loaded.filter(F.col(config.KEY).isNotNull())
     missing = global_row_number(
         loaded.filter(F.col(config.KEY).isNull()),
@@ -149,18 +134,19 @@ def scan_csv(files: DataFrame, rows: DataFrame, src_file: str) -> DataFrame:
 def scan_all(files: DataFrame, rows: DataFrame) -> DataFrame:
     """``scan_csv`` of every file with a header, as one table."""
     with_header = files.filter(F.length("header_raw") > 0).select("src_file")
-    return clean_cells(drop_copies(rows)).join(F.broadcast(with_header), "src_file", "left_semi")
+    return clean_cells(drop_copies(rows.join(with_header, "src_file", "left_semi")))
 
 
 def scan_many(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per delivered file: load order, status and the rows loaded. Fails when none loads."""
-    status = extracts.file_status(files)
-    if status.filter(F.col("status") == "loaded").limit(1).count() == 0:
+    status = global_row_number(extracts.file_status(files), [F.col("src_file").asc()],
+                               name="load_order")
+    if status.where("status = 'loaded'").isEmpty():
         raise ValueError("no delivered extract is loadable (all empty or without Churn)")
     counts = (drop_copies(rows.select("src_file", "line_no"))
               .groupBy("src_file").agg(F.count(F.lit(1)).alias("_n")))
     return status.join(counts, "src_file", "left").select(
-        "src_file", "load_order", "status",
+        "src_file", F.col("load_order").cast("int").alias("load_order"), "status",
         F.when(F.col("status") == "loaded", F.coalesce(F.col("_n"), F.lit(0)))
         .otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
     )
@@ -168,12 +154,9 @@ def scan_many(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 def union_columns(files: DataFrame) -> DataFrame:
     """Merged column list of the loaded files in first-seen order (file name, then position)."""
-    status = extracts.file_status(files).filter(F.col("status") == "loaded")
-    names = extracts.normalize_headers(files).join(
-        status.select("src_file", "load_order"), "src_file")
-    first = names.groupBy("standard_name").agg(
-        F.min(F.struct("load_order", "position")).alias("_first"))
-    from pyspark.sql import Window
+    first = (extracts.normalize_headers(files).where("has_churn").groupBy("standard_name")
+             .agg(F.min(F.struct("src_file", "position")).alias("_first")))
+    # Every name is a standard column or the remark, so one task numbers at most so many rows.
     return first.select(
         F.col("standard_name").alias("column_name"),
         (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("position"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -30,6 +30,12 @@ def attach_attributes(scores: DataFrame, clean: DataFrame,
     return scores.join(attrs, config.KEY, "left")
 
 
+def tiered(scores: DataFrame) -> DataFrame:
+    """Each customer's score rounded to 4 decimals, and the tier of the unrounded one."""
+    return scores.select(config.KEY, scoring.tier_of(F.col("churn_proba")).alias("risk_level"),
+                         round_half_even(F.col("churn_proba"), 4).alias("churn_proba"))
+
+
 def global_rank(scores: DataFrame) -> DataFrame:
     """Adds the 4-dp ``churn_proba`` and ``rank`` 1..n by it descending, ties by key."""
     rounded = scores.withColumnRenamed("churn_proba", "_p").withColumn(
@@ -172,11 +178,13 @@ def top_features(weights: DataFrame, model: str = "random_forest", n: int = 15)
                                                     "importance")
 
 
-def top_risk_with_reasons(report: DataFrame, clean: DataFrame, n: int = 20) -> DataFrame:
-    """The n best-ranked customers with tier and rule reason codes (computed whether or not the
-    snapshot already holds a reason)."""
-    top = report.filter(F.col("rank") <= n).select("rank", config.KEY, "churn_proba",
-                                                   "risk_level")
+def top_risk_with_reasons(tiers: DataFrame, clean: DataFrame, n: int = 20) -> DataFrame:
+    """The n customers with the highest ``tiered`` scores, with rule reason codes (computed whether
+    or not the snapshot already holds a reason)."""
+    best = [F.col("churn_proba").desc(), F.col(config.KEY).asc()]
+    # Only the n rows that are left get numbered, in one task.
+    top = tiers.orderBy(*best).limit(n).withColumn(
+        "rank", F.row_number().over(Window.orderBy(*best)).cast("long"))
     attrs = clean.select(config.KEY, "MonthlyCharges", "tenure", "Contract", "InternetService",
                          "PaymentMethod")
     joined = top.join(attrs, config.KEY, "left")

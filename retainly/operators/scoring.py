@@ -325,9 +325,3 @@ def observed_reasons(labelled: DataFrame) -> DataFrame:
                                   F.col("OnlineSecurity"), F.col("DeviceProtection"))
     return labelled.select(config.KEY, "label", F.when(F.col("label") == 1.0, codes).otherwise(
         F.array().cast("array<string>")).alias("reason_codes"))
-
-
-def observed_reason_text(codes: Column) -> Column:
-    lookup = F.create_map(*[x for k, v in config.OBSERVED_REASON_PHRASES.items()
-                            for x in (F.lit(k), F.lit(v))])
-    return F.array_join(F.transform(codes, lambda c: F.try_element_at(lookup, c)), "、")

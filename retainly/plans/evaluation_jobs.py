@@ -12,10 +12,10 @@ GROUPS = ["model", "run_ts"]
 
 
 def _scored(spark: SparkSession, data_dir: str, split: str | None = "test") -> DataFrame:
-    preds = scoring.distinct_predictions(Tables(spark, data_dir).predictions)
+    preds = Tables(spark, data_dir).predictions
     if split is not None:
         preds = preds.filter(F.col("split") == split)
-    return preds.withColumnRenamed("churn_proba", "score")
+    return scoring.distinct_predictions(preds).withColumnRenamed("churn_proba", "score")
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

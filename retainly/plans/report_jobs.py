@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..operators import report, scoring
 from ..sources import csv_io
+from ..sources.exports import RUN_FORMAT
 from ..sources.tables import Tables
 from ..session import fresh_dir
 from . import common
@@ -35,9 +36,12 @@ def as_of_ts(spark: SparkSession, as_of: str):
 
 
 def warning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked report, written under its run time and read back."""
     rep, _ = build_report(spark, data_dir)
-    csv_io.write_parquet(rep, fresh_dir(spark, "warning-report"))
-    return rep
+    run = as_of_ts(spark, common.DEFAULT_AS_OF).strftime(RUN_FORMAT)
+    path = f"{fresh_dir(spark, 'warning-report')}/run_{run}"
+    csv_io.write_parquet(rep, path)
+    return spark.read.parquet(path)
 
 
 def attach_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +55,11 @@ def global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    rep, _ = build_report(spark, data_dir)
-    return report.tier_playbook(rep)
+    return report.tier_playbook(report.tiered(_scores(spark, data_dir)))
 
 
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    rep, _ = build_report(spark, data_dir)
-    return report.top_risk(rep, 20)
+    return report.top_risk(report.global_rank(report.tiered(_scores(spark, data_dir))), 20)
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +67,16 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    rep, clean = build_report(spark, data_dir)
-    return report.top_risk_with_reasons(rep, clean, 20)
+    clean, _ = common.clean_snapshot(spark, data_dir)
+    return report.top_risk_with_reasons(report.tiered(_scores(spark, data_dir)), clean, 20)
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rep, _ = build_report(spark, data_dir)
-    return report.risk_summary(rep)
+    return report.risk_summary(report.tiered(_scores(spark, data_dir)))
 
 
 def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    rep, _ = build_report(spark, data_dir)
-    return report.risk_histogram(rep)
+    return report.risk_histogram(report.tiered(_scores(spark, data_dir)))
 
 
 def score_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +166,10 @@ def _arrival_scores(spark: SparkSession, data_dir: str, as_of: str = common.DEFA
 
 
 def score_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New records with score, tier and reasons; the table written also holds each record's full
+    playbook and rule plan."""
     from ..streaming.scoring import RESULT_COLUMNS
-    return _arrival_scores(spark, data_dir).select(*RESULT_COLUMNS)
+    path = fresh_dir(spark, "scored-records")
+    csv_io.write_parquet(_arrival_scores(spark, data_dir), path)
+    return spark.read.parquet(path).select(*RESULT_COLUMNS)
 

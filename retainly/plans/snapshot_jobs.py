@@ -56,13 +56,17 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot; also writes it (without ``_source``) and the rejects table."""
+    """The merged rows, written and read back. Beside them stand the snapshot without ``_source``,
+    the rejected files, and the rows kept per source with the duplicates removed."""
     t = Tables(spark, data_dir)
-    snap = ingest.snapshot(t.extract_files, t.subscriber_rows)
     out = fresh_dir(spark, "ingest")
+    csv_io.write_parquet(ingest.snapshot(t.extract_files, t.subscriber_rows), f"{out}/merged")
+    merged = spark.read.parquet(f"{out}/merged")
+    csv_io.write_parquet(merged.drop(config.SOURCE), f"{out}/snapshot")
     csv_io.write_parquet(ingest.rejects(t.extract_files), f"{out}/rejects")
-    csv_io.write_parquet(snap.drop(config.SOURCE), f"{out}/snapshot")
-    return snap
+    csv_io.write_parquet(ingest.source_counts(t.extract_files, t.subscriber_rows),
+                         f"{out}/source_counts")
+    return merged
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,15 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, _ = common.clean_snapshot(spark, data_dir)
+    """The clean rows, written and read back. Beside them stand the missing counts before and after
+    filling, and the fitted state (fills, codes, scaling) as JSON for scoring new records."""
+    p = common.prepared(spark, data_dir)
+    out = fresh_dir(spark, "clean-snapshot")
+    csv_io.write_parquet(p.clean, f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    csv_io.write_parquet(cleaning.null_profile(p.snapshot, clean), f"{out}/null_profile")
+    spark.createDataFrame([(p.prep.to_json(),)], "state string").write.text(f"{out}/fitted")
+    p.snapshot.unpersist()
     return clean
 
 

@@ -1,59 +1,70 @@
 """Delivered CSV extracts: header decoding, header-name matching, source tags and file status.
 
-The file catalog (one row per delivered file) is small next to the subscriber rows, so it is
-the side that gets broadcast, behind a check of its row count.
+All of it is plain projections of the file catalogue, so it is cheap to repeat and never leaves the
+cluster; whether a join with the catalogue broadcasts it is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config
 
-BROADCAST_FILE_LIMIT = 1_000_000
-
+#: What Java writes for bytes that GBK leaves undefined: the replacement character, or one for
+#: private use.
+UNDEFINED_IN_GBK = "[\uFFFD\uE000-\uF8FF]"
 
-_DECODED = T.StructType([T.StructField("encoding", T.StringType()),
-                         T.StructField("header", T.StringType())])
 
+@contextmanager
+def _all_charsets(spark: SparkSession) -> Iterator[None]:
+    """Lets ``decode`` know GBK and mark bad bytes instead of failing.
 
-def _header_decoder(encodings: tuple[str, ...]):
-    """A UDF decoding header bytes with the first encoding that decodes them strictly.
-
-    It runs on the file catalog (one row per delivered file, never on subscriber rows), where a
-    row-at-a-time UDF starts faster than an Arrow one. It is built as a closure so that it
-    travels to executors by value and needs only the standard library there.
+    An expression keeps the settings it was built under, so they are needed only meanwhile.
     """
-    def decode(raw):
-        if raw is None or len(raw) == 0:
-            return (encodings[0], "")
-        data = bytes(raw)
-        for candidate in encodings:
-            try:
-                text = data.decode(candidate)
-            except UnicodeDecodeError:
-                continue
-            return (candidate, text[1:] if text.startswith("\ufeff") else text)
-        return ("latin-1", data.decode("latin-1"))
-
-    return F.udf(decode, _DECODED)
+    names = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Adds ``encoding``, the first of UTF-8, GBK and Latin-1 that strictly decodes the header
+    bytes, and ``header``, their text without a byte-order mark. A missing header is empty text."""
+    raw = F.coalesce(F.col("header_raw"), F.lit(b""))
+    with _all_charsets(files.sparkSession):
+        texts = files.select("*", raw.cast("string").alias("_utf8"),
+                             F.decode(raw, "GBK").alias("_gbk"),
+                             F.decode(raw, "ISO-8859-1").alias("_latin"))
+    encoding = (F.when(F.is_valid_utf8("_utf8"), "utf-8")
+                .when(~F.col("_gbk").rlike(UNDEFINED_IN_GBK), "gbk").otherwise("latin-1"))
+    text = (F.when(F.col("encoding") == "utf-8", F.col("_utf8"))
+            .when(F.col("encoding") == "gbk", F.col("_gbk")).otherwise(F.col("_latin")))
+    return texts.withColumn("encoding", encoding).select(
+        *files.columns, "encoding", F.regexp_replace(text, "^\uFEFF", "").alias("header"))
 
 
 def detect_encoding(files: DataFrame) -> DataFrame:
-    """Per file: the first of UTF-8, GBK, UTF-8 with BOM and Latin-1 that strictly decodes the
-    header bytes, whether they start with a byte-order mark, and the decoded header text."""
-    decoded = files.select(
-        "src_file",
-        _header_decoder(tuple(config.ENCODINGS))(F.col("header_raw")).alias("d"),
+    """Per file: the encoding of its header, whether the header starts with a byte-order mark, and
+    its text."""
+    return with_header(files).select(
+        "src_file", "encoding",
         F.coalesce(F.hex("header_raw").startswith("EFBBBF"), F.lit(False)).alias("has_bom"),
-    )
-    return decoded.select("src_file", F.col("d.encoding").alias("encoding"), "has_bom",
-                          F.col("d.header").alias("header"))
+        "header")
 
 
-def _match_key(c):
+def _match_key(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"(?U)[\s_\-]", ""))
 
 
@@ -61,7 +72,7 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     """One row per header name of every non-empty file: the name as decoded, the standard column
     it denotes once case, white space, '_' and '-' are ignored (else 'remark'), and whether the
     file carries the Churn label."""
-    decoded = detect_encoding(files.filter(F.length("header_raw") > 0))
+    decoded = with_header(files.filter(F.length("header_raw") > 0))
     names = decoded.select("src_file", F.posexplode(F.split("header", ",", -1)).alias(
         "position", "raw_name"))
     lookup = F.create_map(*[x for c in config.STANDARD_COLUMNS
@@ -77,59 +88,27 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def tag_source(files: DataFrame) -> DataFrame:
-    """The source tag of each file: the sender's tag, else the file name without '.csv'."""
-    return files.select(
-        "src_file",
-        F.coalesce(F.col("source_tag"), F.regexp_replace("src_file", r"\.csv$", ""))
-        .alias(config.SOURCE),
-    )
+def source_tag() -> Column:
+    """The sender's tag, else the file name without '.csv'."""
+    return F.coalesce(F.col("source_tag"), F.regexp_replace("src_file", r"\.csv$", ""))
 
 
-def file_status(files: DataFrame) -> DataFrame:
-    """Per file: load order by name (byte order), status ('empty', 'no_churn', 'loaded') and
-    the source tag. The file catalog is small, so it is numbered with a plain window."""
-    has_churn = (normalize_headers(files).groupBy("src_file")
-                 .agg(F.max("has_churn").alias("has_churn")))
-    status = (
-        files.join(has_churn, "src_file", "left")
-        .join(tag_source(files), "src_file")
-        .select(
-            "src_file", "delivered_at", config.SOURCE,
-            F.row_number().over(Window.orderBy("src_file")).cast("int").alias("load_order"),
-            F.when(F.coalesce(F.length("header_raw"), F.lit(0)) == 0, "empty")
-            .when(~F.coalesce(F.col("has_churn"), F.lit(False)), "no_churn")
-            .otherwise("loaded").alias("status"),
-        )
-    )
-    return status
-
+def tag_source(files: DataFrame) -> DataFrame:
+    """The source tag of each file."""
+    return files.select("src_file", source_tag().alias(config.SOURCE))
 
-def file_catalog(files: DataFrame, with_rows: bool = False):
-    """``file_status`` computed once and held as a small local table.
 
-    The catalog has one row per delivered file, so collecting it is bounded by the number of
-    files; every later join against it is a broadcast of that local table, and the header
-    decoding runs once per job instead of once per branch.
-    """
-    rows = file_status(files).collect()
-    if len(rows) > BROADCAST_FILE_LIMIT:
-        raise ValueError("the file catalog is too large to hold as a local table")
-    spark = files.sparkSession
-    schema = "src_file string, delivered_at timestamp, {} string, load_order int, " \
-             "status string".format(config.SOURCE)
-    frame = spark.createDataFrame(
-        [(r["src_file"], r["delivered_at"], r[config.SOURCE], r["load_order"], r["status"])
-         for r in rows], schema)
-    return (frame, rows) if with_rows else frame
-
-
-def loaded_files(files: DataFrame) -> DataFrame:
-    """The loadable files with their source tag, as a small table for broadcasting."""
-    return file_catalog(files).filter(F.col("status") == "loaded").select(
-        "src_file", config.SOURCE, "load_order")
-
-
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast hint only when the table's known row count is under the limit."""
-    return F.broadcast(df) if rows <= BROADCAST_FILE_LIMIT else df
+def file_status(files: DataFrame) -> DataFrame:
+    """Per file: when it was delivered, its source tag and its status ('empty', 'no_churn' for one
+    without the label column, or 'loaded')."""
+    has_label = F.exists(F.split("header", ",", -1),
+                         lambda name: _match_key(name) == config.LABEL.lower())
+    return with_header(files).select(
+        "src_file", "delivered_at", source_tag().alias(config.SOURCE),
+        F.when(F.coalesce(F.length("header_raw"), F.lit(0)) == 0, "empty")
+        .when(~has_label, "no_churn").otherwise("loaded").alias("status"))
+
+
+def loadable_files(files: DataFrame) -> DataFrame:
+    """The name and source tag of each file that can be loaded."""
+    return file_status(files).where("status = 'loaded'").select("src_file", config.SOURCE)

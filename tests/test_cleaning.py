@@ -56,9 +56,6 @@ def test_approx_median_within_rank_error(spark):
 
 def test_mode_ties_go_to_smallest_byte_order(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), ("Yes ",)], "g string")
-    counts = cleaning.text_value_counts(df, ["g"])
-    assert cleaning.mode_of(counts["g"]) == "a"
-    assert cleaning.mode_of({}) is None
     got = {r["column"]: r["fill"] for r in cleaning.modes(df, ["g"]).collect()}
     assert got == {"g": "a"}
 
@@ -112,3 +109,11 @@ def test_fit_fills_modes(spark, approximate):
     fills = cleaning.fit_fills(cleaning.coerce_numeric(snap, keep_others=True), approximate)
     assert fills.modes["Contract"] == "Month-to-month"
     assert fills.missing["gender"] == 1
+
+
+def test_fills_of_columns_with_very_many_values(spark):
+    many = spark.range(250_001).select(
+        F.col("id").cast("double").alias("x"),
+        F.when(F.col("id") < 2, "often").otherwise(F.col("id").cast("string")).alias("g"))
+    assert cleaning.exact_medians(many, ["x"]).collect()[0]["fill"] == 125_000.0
+    assert cleaning.modes(many, ["g"]).collect()[0]["fill"] == "often"
