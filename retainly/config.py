@@ -115,16 +115,7 @@ RULE_REASON_PHRASES = {
 RULE_REASON_SEPARATOR = "；"
 MAX_RULE_REASONS = 4
 
-# Phrases of the observed reason codes of customers who churned.
-OBSERVED_REASON_PHRASES = {
-    "contract_expiring": "合同到期未续约",
-    "charge_too_high": "月租费用过高",
-    "network_unstable": "网络质量不稳定",
-    "no_tech_support": "缺少技术支持服务",
-    "no_security": "缺少网络安全服务",
-    "no_protection": "缺少设备保护服务",
-    "other": "其他原因",
-}
+# Reason codes kept for a customer who churned.
 MAX_OBSERVED_REASONS = 3
 
 # Explanation wording.
