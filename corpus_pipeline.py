@@ -2,12 +2,13 @@
 
 Each stage takes the documents that the stage before it kept, written and read again, so a lost
 executor costs one stage's work at most. All stages but the last return the columns of
-``documents``. Rows without a ``doc_id`` can't be named by the dedup stages and stay.
+``documents``. The first one adds ``row_key``, which the dedup stages choose and drop rows by, so one
+row of each group stays also where a ``doc_id`` is missing or repeats; the string stage drops it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainly.llm.corpus import read_documents, tokenizer_json
@@ -20,24 +21,37 @@ from retainly.session import fresh_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return keep_good(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    """Documents that the quality classifier accepts, each with a ``row_key`` of its own."""
+    good = keep_good(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return good.withColumn("row_key", F.monotonically_increasing_id())
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """The texts by a name that no two rows share: by ``doc_id``, missing ones last, then by key."""
+    name = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row_key")
+    return docs.select(name.alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, marked: DataFrame, dropped: Column) -> DataFrame:
+    """The rows of ``docs`` whose name is not among the dropped ones of ``marked``."""
+    return docs.join(marked.where(dropped).select("doc_id.row_key"), "row_key", "left_anti")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The longest document of each group whose texts differ in white space alone."""
-    return docs.join(mark_exact_copies(docs).where("not kept"), "doc_id", "left_anti")
+    return _without(docs, mark_exact_copies(_named(docs)), ~F.col("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    others = near_duplicates(docs, shingle_words=3).where("doc_id <> component_id")
-    return docs.join(others, "doc_id", "left_anti")
+    marked = near_duplicates(_named(docs), shingle_words=3)
+    return _without(docs, marked, F.col("doc_id") != F.col("component_id"))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, less the strings of 400 bytes that occur again; U+FFFD stands where a cut
     leaves a character incomplete."""
+    docs = docs.drop("row_key")
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     kept = remove_repeated_strings(docs, size=400, carry=others)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
