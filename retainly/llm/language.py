@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainly.llm.corpus import ids_and_texts, in_fold, read_documents, steps
@@ -138,21 +138,23 @@ def language_samples(docs: DataFrame, folds: int = 5, held_out: int = 0,
                      ) -> tuple[tuple[str, str], ...]:
     """Sample text of each language in ``docs.lang``, from documents outside the held-out fold.
 
-    About ``sample_documents`` for each language give their first ``sample_chars`` characters. They
-    are chosen by a hash of their id, so rare languages give all they have.
+    At most ``sample_documents`` for each language give their first ``sample_chars`` characters.
+    They are those with the smallest hash of id and text, so rare languages give all they have. Rows
+    that repeat both count once; rows without an id can't be told from held-out ones and give none.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                        & ~in_fold(F.col("doc_id"), folds, held_out))
-    counts = usable.groupBy("lang").count()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
+                        & F.col("text").rlike(r"\p{L}") & ~in_fold(F.col("doc_id"), folds, held_out)
+                        ).withColumn("place", F.xxhash64("doc_id", "text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = usable.select("lang", "place").distinct().withColumn("rank", rank).where(
+        F.col("rank") <= sample_documents)
     rows = (
-        usable.join(F.broadcast(counts), "lang")
-        .where(place * F.col("count") < sample_documents)
-        .select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
-        .collect()
+        usable.join(F.broadcast(chosen), ["lang", "place"])
+        .select("lang", "place", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
+        .distinct().collect()
     )
     texts: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["text"])):
+    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
         texts.setdefault(row["lang"], []).append(row["text"])
     return tuple((language, "\n".join(some)) for language, some in texts.items())
 

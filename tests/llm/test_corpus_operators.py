@@ -250,6 +250,16 @@ def test_languages_held_out(spark):
     assert {got[i]["lang_pred"] for i in (90, 91, 92)} == {"und"}
 
 
+def test_language_samples_are_bounded(spark):
+    rows = [(None, f"nameless {i}", "aa") for i in range(300)]
+    rows += [(1, f"often {i}", "aa") for i in range(300)] + [(2, "stored again", "bb")] * 300
+    rows += [(i, f"once {i}", "aa") for i in range(10, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = dict(language.language_samples(docs, folds=1, held_out=1, sample_documents=20))
+    assert samples["bb"] == "stored again"
+    assert len(samples["aa"].split("\n")) == 20 and "nameless" not in samples["aa"]
+
+
 def test_empty_tables(spark, docs, vocabulary, tmp_path):
     none = docs.where("false")
     for result in (
