@@ -6,7 +6,8 @@ it stands, at the same distances from each other. The fingerprint holds the smal
 text's anchors, and two fingerprints are as alike as the share of common hashes among the smallest
 of both.
 
-Words are what stands between spaces. Empty words are put before the first one, so that the
+Words are what stands between white space. A run of more than ``LONGEST`` characters, as in languages
+written without spaces, counts as a word for each character, so it has as many anchors. Empty words are put before the first one, so that the
 shortest text has an anchor and the start of a text weighs a little more than its end.
 
 Defined cases: a null text is empty, and all empty texts have one fingerprint; of rows that repeat a
@@ -25,6 +26,10 @@ from retainly.llm.corpus import ids_and_texts, read_documents
 
 LENGTH = 3
 SKETCH = 64
+LONGEST = 20
+
+_INK = r"[^\s\p{Z}\x85]"
+_WORD = f"(?<!{_INK}){_INK}{{1,{LONGEST}}}(?!{_INK})|{_INK}"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,13 +40,14 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def anchors(text: Column) -> Column:
     """The closed syncmers of a text: an array of ``place`` (their first word, from 0; negative
     where empty words precede the text) and ``hash``, in order."""
-    words = F.concat(F.array(*[F.lit("")] * (LENGTH - 1)), F.split(text, " "))
+    words = F.concat(F.array(*[F.lit("")] * (LENGTH - 1)),
+                     F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
 
     def choose(hashes: Column) -> Column:
         def run(i: Column) -> list[Column]:
             return [F.get(hashes, i + k) for k in range(LENGTH)]
 
-        starts = F.filter(F.sequence(F.lit(0), F.size(hashes) - LENGTH),
+        starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(hashes) - LENGTH, F.lit(0))),
                           lambda i: F.least(run(i)[0], run(i)[-1]) <= F.least(*run(i)))
         return F.transform(starts, lambda i: F.struct(
             (i - (LENGTH - 1)).alias("place"), F.hash(*run(i)).alias("hash")))

@@ -206,6 +206,15 @@ def test_fingerprints_of_edited_texts(rows, docs):
     assert got[14]["near_edited"] > 0.2 > got[14]["near_next"]
 
 
+def test_fingerprints_without_spaces(spark):
+    han = ["".join(random.Random(i).choices([chr(c) for c in range(0x4E00, 0x5200)], k=2000))
+           for i in range(2)]
+    texts = [*han, *(_words(i, 600).replace(" ", sign) for i, sign in enumerate("\t\n\u3000"))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for r in syncmers.compare_with_edits(docs).collect():
+        assert r["near_edited"] > 0.15 > r["near_next"], r["doc_id"]
+
+
 def test_quality_learns_from_lines(spark):
     good = [_words(i, 12).capitalize() + ".\n" + _words(i + 500, 9) for i in range(60)]
     bad = [_words(i + 900, 5) + "\n" + " ".join(w.upper() + "$$$" for w in _words(i, 14).split())
