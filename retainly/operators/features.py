@@ -1,29 +1,28 @@
 """Feature encoding: label, two-valued, ordinal and scaled features and the 19-value vector.
 
-The fitted state (fill values, ordinal vocabularies, means and deviations) is a handful of
-statistics, so it is computed with aggregations and compiled back into plain column expressions:
-encoding is then a narrow projection with no join, usable on batches and streams alike, and it
-can be written out as a ``SQLTransformer`` statement so saved models reload without custom code.
+The fitted state is a handful of statistics (fill values, means and deviations), which become plain
+column expressions, and a dictionary of the ordinal features' values and codes. The dictionary is a
+written table that rows are joined with by value, so a feature may have any number of values; Spark
+broadcasts it while it is small. Batches and streams are encoded alike.
 """
 
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.ordering import ordered_positions
 from ..functions.text import is_positive_label
+from ..session import fresh_dir
 from . import cleaning
 from .cleaning import Fills, clean_snapshot, coerce_numeric
 
-#: Different values that an ordinal feature may have; its codes are part of the fitted state.
-MAX_VOCABULARY = 100_000
-
-
 def features_and_label(clean: DataFrame) -> DataFrame:
     """Labelled rows only: key, 0/1 label and the 19 clean features in standard order."""
     return clean.filter(F.col(config.LABEL).isNotNull()).select(
@@ -38,21 +37,15 @@ def binary_code(c: Column) -> Column:
     return F.when(c.isin("Yes", "Male"), 1.0).otherwise(0.0)
 
 
-def _byte_sorted(values):
-    return sorted(values, key=lambda s: s.encode("utf-8"))
-
-
-def fit_vocabulary(counts: DataFrame) -> dict[str, list[str]]:
-    """Sorted values (byte order) of each ordinal feature in a table of value counts."""
+def ordinal_codes(counts: DataFrame) -> DataFrame:
+    """(column, value, code) of the ordinal features in a table of value counts: each value's place
+    among all values of its column in byte order, from 0. Written, so later jobs read it."""
     pairs = counts.filter(F.col("column").isin(config.ORDINAL_FEATURES)).select("column", "value")
-    most = MAX_VOCABULARY * len(config.ORDINAL_FEATURES)
-    rows = pairs.limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError("the ordinal features have too many distinct values to encode")
-    vocab: dict[str, list[str]] = {c: [] for c in config.ORDINAL_FEATURES}
-    for r in rows:
-        vocab[r["column"]].append(r["value"])
-    return {c: _byte_sorted(v) for c, v in vocab.items()}
+    placed = ordered_positions(pairs, ["column"], [F.col("value").asc()], name="place")
+    path = fresh_dir(counts.sparkSession, "ordinal-codes")
+    placed.select("column", "value", (F.col("place") - 1).cast("double").alias("code")) \
+        .write.parquet(path)
+    return counts.sparkSession.read.parquet(path)
 
 
 def fit_scaling(clean: DataFrame) -> tuple[dict, dict]:
@@ -69,22 +62,18 @@ class Preprocessing:
     """Fitted preprocessing: fills, ordinal codes and scaling, in the standard feature order."""
 
     fills: Fills
-    vocab: dict[str, list[str]] = field(default_factory=dict)
+    codes: DataFrame | None = None
     means: dict[str, float | None] = field(default_factory=dict)
     sds: dict[str, float] = field(default_factory=dict)
     feature_names: list[str] = field(default_factory=lambda: list(config.FEATURES))
 
-    # ---- column expressions -------------------------------------------------------------
-    def ordinal_code(self, name: str, c: Column, unseen: float | None = 0.0) -> Column:
-        values = self.vocab.get(name, [])
-        if not values:
-            return F.lit(None).cast("double")
-        lookup = F.create_map(*[x for i, v in enumerate(values)
-                                for x in (F.lit(v), F.lit(float(i)))])
-        code = F.try_element_at(lookup, c)
-        if unseen is not None:
-            code = F.coalesce(code, F.lit(unseen))
-        return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(code)
+    def with_codes(self, df: DataFrame) -> DataFrame:
+        """Adds ``_code_<feature>`` for each ordinal feature; null for a null or unknown value."""
+        for c in config.ORDINAL_FEATURES:
+            known = self.codes.filter(F.col("column") == c).select(
+                F.col("value").alias("_value"), F.col("code").alias(f"_code_{c}"))
+            df = df.join(known, F.col(c) == F.col("_value"), "left").drop("_value")
+        return df
 
     def scaled(self, name: str, c: Column) -> Column:
         mean = self.means.get(name)
@@ -96,93 +85,49 @@ class Preprocessing:
         if name in config.BINARY_FEATURES:
             return binary_code(c)
         if name in config.ORDINAL_FEATURES:
-            return self.ordinal_code(name, c)
+            return F.col(f"_code_{name}")
         if name in config.SCALED_FEATURES:
             return self.scaled(name, c)
         return c.cast("double")
 
-    def position_fill(self, name: str) -> float:
-        # After filling, a feature is still null only where its column had no value at all in
-        # the fitting rows; the median of that position over those rows is then undefined, so
-        # the rule "median of the position, else 0" gives 0.
-        return 0.0
-
-    def vector(self, df: DataFrame) -> Column:
-        """The 19 encoded values of already-filled rows as array<double>."""
-        return F.array(*[F.coalesce(self.encoded(c, F.col(c)), F.lit(self.position_fill(c)))
-                         for c in self.feature_names])
+    def with_features(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+        """``keep`` (all columns, if none are named) of already-filled rows and ``features``, their 19
+        encoded values as array<double>. Unknown values and features without any value are 0."""
+        values = [F.coalesce(self.encoded(c, F.col(c)), F.lit(0.0)) for c in self.feature_names]
+        return self.with_codes(df).select(*(keep or df.columns), F.array(*values).alias("features"))
 
     def fill(self, df: DataFrame) -> DataFrame:
         return self.fills.apply(df)
 
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Fill raw-typed records and add ``features`` (array<double>)."""
-        keep = keep if keep is not None else [c for c in df.columns]
-        filled = self.fill(df)
-        return filled.select(*keep, self.vector(filled).alias("features"))
+        return self.with_features(self.fill(df), keep)
 
-    # ---- persistence --------------------------------------------------------------------
-    def to_json(self) -> str:
-        return json.dumps({"fills": self.fills.to_dict(), "vocab": self.vocab,
-                           "means": self.means, "sds": self.sds,
-                           "feature_names": self.feature_names}, ensure_ascii=False)
+    def save(self, path: str) -> None:
+        """Writes the statistics as one line of JSON and the dictionary as a table."""
+        state = json.dumps({"fills": self.fills.to_dict(), "means": self.means, "sds": self.sds,
+                            "feature_names": self.feature_names}, ensure_ascii=False)
+        self.codes.sparkSession.createDataFrame([(state,)], "state string").coalesce(1) \
+            .write.text(os.path.join(path, "statistics"))
+        self.codes.write.parquet(os.path.join(path, "codes"))
 
     @staticmethod
-    def from_json(text: str) -> "Preprocessing":
-        d = json.loads(text)
-        return Preprocessing(Fills.from_dict(d["fills"]), d["vocab"], d["means"], d["sds"],
-                             d["feature_names"])
-
-    def sql_statement(self) -> str:
-        """A ``SQLTransformer`` statement adding ``f_<feature>`` doubles to raw records."""
-        def lit(v):
-            if v is None:
-                return "CAST(NULL AS DOUBLE)"
-            return f"CAST('{float(v)!r}' AS DOUBLE)"
-
-        def text(v):
-            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-        exprs = []
-        for c in self.feature_names:
-            col = f"`{c}`"
-            if c in config.NUMERIC_FEATURES:
-                m = self.fills.medians.get(c)
-                filled = f"COALESCE(CAST({col} AS DOUBLE), {lit(m)})"
-            else:
-                m = self.fills.modes.get(c)
-                filled = f"COALESCE({col}, {text(m)})" if m is not None else col
-            if c in config.BINARY_FEATURES:
-                e = f"CASE WHEN {filled} IN ('Yes', 'Male') THEN 1.0D ELSE 0.0D END"
-            elif c in config.ORDINAL_FEATURES:
-                whens = " ".join(f"WHEN {text(v)} THEN {float(i)!r}D"
-                                 for i, v in enumerate(self.vocab.get(c, [])))
-                e = (f"CASE WHEN {filled} IS NULL THEN NULL "
-                     + (f"ELSE CASE {filled} {whens} ELSE 0.0D END END" if whens else "END"))
-            elif c in config.SCALED_FEATURES:
-                mean = self.means.get(c)
-                e = (f"({filled} - {lit(mean)}) / {lit(self.sds[c])}" if mean is not None
-                     else "CAST(NULL AS DOUBLE)")
-            else:
-                e = filled
-            exprs.append(f"COALESCE(CAST({e} AS DOUBLE), 0.0D) AS `f_{c}`")
-        return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
+    def load(spark: SparkSession, path: str) -> "Preprocessing":
+        d = json.loads(spark.read.text(os.path.join(path, "statistics")).first()[0])
+        return Preprocessing(Fills.from_dict(d["fills"]),
+                             spark.read.parquet(os.path.join(path, "codes")),
+                             d["means"], d["sds"], d["feature_names"])
 
 
 def fit_preprocessing(clean: DataFrame, fills: Fills) -> Preprocessing:
-    """Vocabularies and scaling fitted on clean rows, with the given fill values."""
-    vocab = fit_vocabulary(cleaning.value_counts(clean, config.ORDINAL_FEATURES))
+    """Codes and scaling fitted on clean rows, with the given fill values."""
+    codes = ordinal_codes(cleaning.value_counts(clean, config.ORDINAL_FEATURES))
     means, sds = fit_scaling(clean)
-    return Preprocessing(fills, vocab, means, sds)
+    return Preprocessing(fills, codes, means, sds)
 
 
-def fit_all(coerced: DataFrame) -> Preprocessing:
-    """Fill values, vocabularies and scaling fitted on coerced, unfilled rows in few passes.
-
-    Ordinal vocabularies are the distinct non-null raw values (a fill value is always one of
-    them), and the mean and population deviation of a filled column follow from the raw
-    column's count, mean and variance plus its fill value, so no pass over filled rows is
-    needed."""
+def _fit_fills(coerced: DataFrame) -> tuple[Fills, dict, DataFrame]:
+    """Fill values with what they come from: the columns' moments and (persisted) value counts."""
     moments = cleaning.column_moments(coerced, config.FEATURES, config.NUMERIC_FEATURES)
     counts = cleaning.value_counts(coerced, config.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     is_number = F.col("column").isin(config.NUMERIC_FEATURES)
@@ -192,14 +137,31 @@ def fit_all(coerced: DataFrame) -> Preprocessing:
     found = {r["column"]: r["fill"]
              for r in cleaning.modes_of_counts(counts.filter(~is_number)).collect()}
     modes = {c: found.get(c) for c in config.TEXT_FEATURES}
-    fills = Fills(medians, modes, {c: moments[c]["missing"] for c in config.FEATURES})
-    vocab = fit_vocabulary(counts)
+    return Fills(medians, modes, {c: moments[c]["missing"] for c in config.FEATURES}), moments, counts
+
+
+def snapshot_fills(rows: DataFrame) -> Fills:
+    """Fill values alone, of snapshot-shaped rows (text numeric features)."""
+    fills, _, counts = _fit_fills(coerce_numeric(rows, keep_others=True))
+    counts.unpersist()
+    return fills
+
+
+def fit_all(coerced: DataFrame) -> Preprocessing:
+    """Fill values, codes and scaling fitted on coerced, unfilled rows in few passes.
+
+    The ordinal dictionaries have the distinct non-null raw values (a fill value is always one of
+    them), and the mean and population deviation of a filled column follow from the raw
+    column's count, mean and variance plus its fill value, so no pass over filled rows is
+    needed."""
+    fills, moments, counts = _fit_fills(coerced)
+    codes = ordinal_codes(counts)
     counts.unpersist()
     means: dict[str, float | None] = {}
     sds: dict[str, float] = {}
     for c in config.SCALED_FEATURES:
         m = moments[c]
-        fill = medians.get(c)
+        fill = fills.medians.get(c)
         if m["n"] == 0:
             means[c], sds[c] = None, 1.0
             continue
@@ -209,16 +171,16 @@ def fit_all(coerced: DataFrame) -> Preprocessing:
         apart = fill - m["mean"]
         means[c] = m["mean"] + share * apart
         sds[c] = ((1 - share) * (m["variance"] + share * apart * apart)) ** 0.5 or 1.0
-    return Preprocessing(fills, vocab, means, sds)
+    return Preprocessing(fills, codes, means, sds)
 
 
 def fit_on_snapshot_rows(rows: DataFrame) -> Preprocessing:
-    """Fit fills, vocabularies and scaling on snapshot-shaped rows (text numeric features)."""
+    """Fit fills, codes and scaling on snapshot-shaped rows (text numeric features)."""
     return fit_all(coerce_numeric(rows, keep_others=True))
 
 
 def fit_on_labelled(labelled: DataFrame) -> Preprocessing:
-    """Fit fills, vocabularies and scaling on ``features_and_label``-shaped rows (typed)."""
+    """Fit fills, codes and scaling on ``features_and_label``-shaped rows (typed)."""
     return fit_all(labelled)
 
 
@@ -228,8 +190,8 @@ def encode_binary(clean: DataFrame) -> DataFrame:
 
 
 def encode_ordinal(clean: DataFrame, prep: Preprocessing) -> DataFrame:
-    return clean.select(config.KEY, *[prep.ordinal_code(c, F.col(c), unseen=None).alias(c)
-                                      for c in config.ORDINAL_FEATURES])
+    return prep.with_codes(clean).select(config.KEY, *[F.col(f"_code_{c}").alias(c)
+                                                       for c in config.ORDINAL_FEATURES])
 
 
 def standardize(clean: DataFrame, prep: Preprocessing) -> DataFrame:
@@ -238,7 +200,7 @@ def standardize(clean: DataFrame, prep: Preprocessing) -> DataFrame:
 
 
 def assemble_features(clean: DataFrame, prep: Preprocessing) -> DataFrame:
-    return clean.select(config.KEY, prep.vector(clean).alias("features"))
+    return prep.with_features(clean, [config.KEY])
 
 
 def clean_and_fit(snap: DataFrame) -> tuple[DataFrame, Preprocessing]:

@@ -50,5 +50,4 @@ def prepared(spark: SparkSession, data_dir: str) -> Prepared:
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, cleaning.Fills]:
     snap = snapshot(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    prep = features.fit_on_snapshot_rows(snap)
-    return cleaning.clean_snapshot(snap, prep.fills)
+    return cleaning.clean_snapshot(snap, features.snapshot_fills(snap))

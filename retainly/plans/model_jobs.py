@@ -7,6 +7,7 @@ training folds inside cross-validation); validation and test rows only ever pass
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..operators import cleaning, evaluation, features, ingest, models, sampling
+from ..operators import cleaning, evaluation, features, ingest, models, report, sampling, scoring
+from ..session import fresh_dir
 from ..sources import csv_io
 from ..sources.tables import Tables
-from ..session import fresh_dir
+from . import common
 
 SPECS = [models.MODEL_SPECS[n] for n in config.MODEL_NAMES]
 
@@ -35,152 +37,191 @@ def _split(data: DataFrame, name: str) -> DataFrame:
     return data.filter(F.col("split") == name).drop("split")
 
 
-def _fit_and_test(data: DataFrame, spec: models.ModelSpec):
-    train, test = _split(data, "train"), _split(data, "test")
-    model, prep = models.fit_model(train, spec)
-    scored = models.score(model, test)
-    auc = evaluation.roc_auc(scored, []).collect()[0]["auc"]
-    return model, prep, scored, auc
+def _train(spark: SparkSession, data_dir: str, names: Sequence[str]
+           ) -> tuple[list[models.FittedModel], dict[str, float]]:
+    """The named models fitted on the training split, and their AUC on the test split."""
+    data = modeling_data(spark, data_dir)
+    fitted = models.fit_models(_split(data, "train"), [models.MODEL_SPECS[n] for n in names])
+    scored = models.test_scores(fitted, _split(data, "test"))
+    auc = {r["model"]: r["auc"] for r in evaluation.roc_auc(scored, ["model"]).collect()}
+    return fitted, auc
 
 
-def _importance_rows(spark: SparkSession, model, auc: float, value_name: str,
-                     extra: dict | None = None) -> DataFrame:
-    values = models.feature_importances(model)
+def _importance_rows(spark: SparkSession, model: models.FittedModel, auc: float,
+                     extra: dict[str, str] | None = None) -> DataFrame:
+    """A row for each feature; a model without trees gives the size of its coefficients."""
     extra = extra or {}
+    values = model.importances() or [abs(c) for c in model.core.coefficients.toArray().tolist()]
     rows = [(*extra.values(), i, f, float(v), float(auc))
-            for i, (f, v) in enumerate(zip(config.FEATURES, values))]
+            for i, (f, v) in enumerate(zip(config.FEATURES, values, strict=True))]
     schema = ", ".join([f"{k} string" for k in extra] + [
-        "position int", "feature string", f"{value_name} double", "test_auc double"])
+        "position int", "feature string", "importance double", "test_auc double"])
     return spark.createDataFrame(rows, schema)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
-    model, _, _, auc = _fit_and_test(data, models.MODEL_SPECS["logistic"])
-    lr = model.stages[-1]
-    rows = [(i, f, float(c), float(lr.intercept), float(auc))
-            for i, (f, c) in enumerate(zip(config.FEATURES, lr.coefficients.toArray()))]
+    (model,), auc = _train(spark, data_dir, ["logistic"])
+    rows = [(i, f, float(c), float(model.core.intercept), float(auc["logistic"])) for i, (f, c) in
+            enumerate(zip(config.FEATURES, model.core.coefficients.toArray(), strict=True))]
     return spark.createDataFrame(rows, "position int, feature string, coefficient double, "
                                        "intercept double, test_auc double")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
-    model, _, _, auc = _fit_and_test(data, models.MODEL_SPECS["random_forest"])
-    return _importance_rows(spark, model, auc, "importance")
+    (model,), auc = _train(spark, data_dir, ["random_forest"])
+    return _importance_rows(spark, model, auc["random_forest"])
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
-    model, _, _, auc = _fit_and_test(data, models.MODEL_SPECS["gbt"])
-    return _importance_rows(spark, model, auc, "importance")
+    (model,), auc = _train(spark, data_dir, ["gbt"])
+    return _importance_rows(spark, model, auc["gbt"])
 
 
 def train_gbt_presets(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
-    out = None
-    fits = models._parallel(
-        [lambda s=s: (s.name, _fit_and_test(data, s))
-         for s in (models.MODEL_SPECS["gbt_deep"], models.MODEL_SPECS["gbt_balanced"])], 2)
-    for name, (model, _, _, auc) in fits:
-        part = _importance_rows(spark, model, auc, "importance", {"preset": name})
-        out = part if out is None else out.unionByName(part)
-    return out
+    (deep, balanced), auc = _train(spark, data_dir, ["gbt_deep", "gbt_balanced"])
+    return _importance_rows(spark, deep, auc["gbt_deep"], {"preset": deep.name}).unionByName(
+        _importance_rows(spark, balanced, auc["gbt_balanced"], {"preset": balanced.name}))
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
-    train = _split(data, "train")
-    cv = models.cross_validate(sampling.stratified_folds(train), SPECS)
-    csv_io.write_parquet(cv, fresh_dir(spark, "cv-results"))
-    return cv
+    """Fold AUC and F1 of the five models, written and read back."""
+    train = _split(modeling_data(spark, data_dir), "train")
+    path = fresh_dir(spark, "cv-results")
+    csv_io.write_parquet(models.cross_validate(sampling.stratified_folds(train), SPECS), path)
+    return spark.read.parquet(path)
 
 
-def train_models(spark: SparkSession, data_dir: str, workers: int = 5):
-    """Fits every model on the training split; returns {name: (model, prep, test scores, auc)}
-    and the modeling data."""
+def compare_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, models.FittedModel, str]:
+    """Fits, tests and cross-validates the five models and saves all. Returns their metrics, the model
+    with the best AUC on the test split, and the folder."""
     data = modeling_data(spark, data_dir)
-    fits = models._parallel([lambda s=s: (s.name, _fit_and_test(data, s)) for s in SPECS],
-                            workers)
-    return dict(fits), data
+    train = _split(data, "train")
+    fitted = models.fit_models(train, SPECS)
+    out = fresh_dir(spark, "models")
+    for model in fitted:
+        model.save(spark, f"{out}/{model.name}")
+    csv_io.write_parquet(models.cross_validate(sampling.stratified_folds(train), SPECS),
+                         f"{out}/cv_results")
+    scored = models.test_scores(fitted, _split(data, "test")).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = evaluation.binary_metrics(scored, ["model"]).join(
+        evaluation.roc_auc(scored, ["model"]), "model").join(
+        spark.read.parquet(f"{out}/cv_results"), "model", "left")
+    auc = {r["model"]: -1.0 if r["auc"] is None else r["auc"]
+           for r in metrics.select("model", "auc").collect()}
+    best = max(fitted, key=lambda m: auc[m.name])  # of equal ones, the first in the usual order
+    csv_io.write_parquet(_importance_rows(spark, best, auc[best.name]), f"{out}/feature_importance")
+    metrics = metrics.select("model", "accuracy", "precision", "recall", "f1", "auc", "cv_auc_mean",
+                             "cv_auc_std", "cv_f1_mean", "cv_f1_std",
+                             (F.col("model") == best.name).alias("selected"))
+    csv_io.write_parquet(metrics, f"{out}/metrics")
+    scored.unpersist()
+    return spark.read.parquet(f"{out}/metrics"), best, out
 
 
 def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics and cross-validation of the five models; the best by test AUC is flagged,
     every model is saved, and the winner's importances are written."""
-    fits, data = train_models(spark, data_dir)
-    train = _split(data, "train")
-    cv = models.cross_validate(sampling.stratified_folds(train), SPECS)
-    out = fresh_dir(spark, "models")
-    for name, (model, prep, _, _) in fits.items():
-        models.save_model(model, prep, f"{out}/{name}")
-    csv_io.write_parquet(cv, f"{out}/cv_results")
+    return compare_and_save(spark, data_dir)[0]
+
+
+def trained_warning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers, labelled or not, ranked by the best of the models just trained."""
+    _, best, out = compare_and_save(spark, data_dir)
+    clean, _ = common.clean_snapshot(spark, data_dir)
+    csv_io.write_parquet(rank_customers(best, clean), f"{out}/warning_report")
+    return spark.read.parquet(f"{out}/warning_report")
+
+
+def rank_customers(model: models.FittedModel, clean: DataFrame) -> DataFrame:
+    """Rank, tier and main attributes of every row of the clean snapshot by a fitted model."""
+    keep = [config.KEY, "tenure", "MonthlyCharges", "Contract"]
+    ranked = report.global_rank(model.score(clean, keep).withColumnRenamed("score", "churn_proba"))
+    return ranked.select(
+        F.col("rank").cast("long").alias("rank"), config.KEY, F.lit(model.name).alias("model"),
+        "churn_proba", scoring.tier_of(F.col("_p")).alias("risk_level"), *keep[1:])
+
+
+def explain_trained_models(spark: SparkSession, data_dir: str,
+                           names: Sequence[str] = ("logistic", "random_forest")) -> DataFrame:
+    """The five strongest reasons for every customer's score, by each of the named models."""
+    train = _split(modeling_data(spark, data_dir), "train")
+    fitted = models.fit_models(train, [models.MODEL_SPECS[n] for n in names])
+    clean, _ = common.clean_snapshot(spark, data_dir)
+    out = None
+    for model in fitted:
+        part = models.explain(model, clean)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """3-fold (unshuffled, stratified) grid search of trees × depth × minimum split.
+
+    A forest holds all smaller ones: its first trees, cut at a lower depth. So each fold needs one
+    forest of the largest size for each leaf size. MLlib has no minimum split size; minimum rows per
+    leaf {1, 3} stand for {2, 5}."""
+    train = _split(modeling_data(spark, data_dir), "train")
+    folds = sampling.block_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK)
+    means, best = tune_forest(spark, folds, models.MODEL_SPECS["random_forest"],
+                              sizes=(100, 200), depths=(6, 8, 10), splits={2: 1, 5: 3})
+    (refit,) = models.fit_models(train, [best])
+    refit.save(spark, fresh_dir(spark, "tuned-forest"))
+    return means
+
+
+def tune_forest(spark: SparkSession, folds: DataFrame, base: models.ModelSpec, sizes: Sequence[int],
+                depths: Sequence[int], splits: dict[int, int]) -> tuple[DataFrame, models.ModelSpec]:
+    """Mean fold AUC of every point of the grid, and the settings of the best one. ``splits`` has the
+    minimum rows per leaf for each minimum split size."""
+    work = fresh_dir(spark, "grid")
+    points = [*itertools.product(sizes, depths)]
+
+    def one(fold: int, split: int) -> DataFrame:
+        spec = replace(base, trees=max(sizes), depth=max(depths), min_rows_per_leaf=splits[split])
+        (model,) = models.fit_models(folds.filter(F.col("fold") != fold).drop("fold"), [spec])
+        path = f"{work}/{fold}-{split}"
+        model.core.save(path)
+        held = model.prep.transform(folds.filter(F.col("fold") == fold), ["label"])
+        scores = models.grid_scores(held, models.forest_trees(spark, path, max(depths)), points)
+        return scores.select(F.lit(fold).alias("fold"), F.lit(split).alias("split"), "label",
+                             F.posexplode("scores").alias("point", "score"))
+
     scored = None
-    for name, (_, _, s, _) in fits.items():
-        part = s.withColumn("model", F.lit(name))
+    n = folds.agg(F.max("fold")).first()[0] + 1
+    for part in models.in_parallel([lambda f=f, s=s: one(f, s) for f in range(n) for s in splits], 3):
         scored = part if scored is None else scored.unionByName(part)
-    metrics = evaluation.binary_metrics(scored, ["model"]).join(
-        evaluation.roc_auc(scored, ["model"]), "model").join(cv, "model", "left")
-    order = {n: i for i, n in enumerate(config.MODEL_NAMES)}
-    rows = metrics.collect()  # one row per model
-    best = max(rows, key=lambda r: (r["auc"] if r["auc"] is not None else -1,
-                                    -order[r["model"]]))["model"]
-    winner = fits[best][0]
-    csv_io.write_parquet(_importance_rows(spark, winner, fits[best][3], "importance"),
-                         f"{out}/feature_importance")
-    return metrics.select("model", "accuracy", "precision", "recall", "f1", "auc",
-                          "cv_auc_mean", "cv_auc_std", "cv_f1_mean", "cv_f1_std",
-                          (F.col("model") == best).alias("selected"))
-
-
-def tune_random_forest(spark: SparkSession, data_dir: str, workers: int = 8) -> DataFrame:
-    """3-fold (unshuffled, stratified) grid search of trees × depth × minimum split. MLlib has
-    no minimum split size, so minimum rows per leaf {1, 3} stands for {2, 5}."""
-    data = modeling_data(spark, data_dir)
-    train = _split(data, "train")
-    fold_data = sampling.block_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK)
-    leaf = {2: 1, 5: 3}
-    grid = list(itertools.product([100, 200], [6, 8, 10], [2, 5]))
-    base = models.MODEL_SPECS["random_forest"]
-
-    def run(point, f):
-        trees, depth, split = point
-        spec = replace(base, trees=trees, depth=depth, min_rows_per_leaf=leaf[split])
-        model, _ = models.fit_model(fold_data.filter(F.col("fold") != f).drop("fold"), spec)
-        s = models.score(model, fold_data.filter(F.col("fold") == f).drop("fold"))
-        return point, evaluation.roc_auc(s, []).collect()[0]["auc"]
-
-    results = models._parallel([lambda p=p, f=f: run(p, f) for p in grid for f in range(3)],
-                               workers)
-    means = {p: sum(a for q, a in results if q == p) / 3 for p in grid}
-    best = max(grid, key=lambda p: (means[p], -grid.index(p)))
-    t, d, s = best
-    refit, prep = models.fit_model(train, replace(base, trees=t, depth=d,
-                                                  min_rows_per_leaf=leaf[s]))
-    models.save_model(refit, prep, fresh_dir(spark, "tuned-forest"))
-    rows = [(p[0], p[1], p[2], float(means[p]), p == best) for p in grid]
-    return spark.createDataFrame(rows, "trees int, max_depth int, min_split int, "
-                                       "mean_auc double, best boolean")
+    auc = evaluation.roc_auc(scored, ["fold", "split", "point"]).collect()
+    mean = {(*points[p], s): sum(r["auc"] for r in auc if (r["point"], r["split"]) == (p, s)) / n
+            for p in range(len(points)) for s in splits}
+    size, depth, split = best = max(mean, key=lambda p: mean[p])  # the first of equal ones
+    rows = [(*p, float(v), p == best) for p, v in mean.items()]
+    return spark.createDataFrame(rows, "trees int, max_depth int, min_split int, mean_auc double, "
+                                       "best boolean"), replace(
+        base, trees=size, depth=depth, min_rows_per_leaf=splits[split])
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves each trained model with its preprocessing, reloads it and compares test scores."""
-    fits, data = train_models(spark, data_dir)
-    test = _split(data, "test")
+    data = modeling_data(spark, data_dir)
+    fitted = models.fit_models(_split(data, "train"), SPECS)
     root = fresh_dir(spark, "roundtrip")
+    return saved_and_loaded(spark, fitted, _split(data, "test"), root)
+
+
+def saved_and_loaded(spark: SparkSession, fitted: Sequence[models.FittedModel], rows: DataFrame,
+                     root: str) -> DataFrame:
+    """How the scores of reloaded models differ from the original ones."""
     out = []
-    for name, (model, prep, _, _) in fits.items():
-        path = f"{root}/{name}"
-        models.save_model(model, prep, path)
-        loaded, loaded_prep = models.load_model(path)
-        a = models.score(model, test).withColumnRenamed("score", "a")
-        b = models.score(loaded, test).select(F.col(config.KEY).alias("_k"),
-                                              F.col("score").alias("b"))
+    for model in fitted:
+        path = f"{root}/{model.name}"
+        model.save(spark, path)
+        loaded = models.FittedModel.load(spark, path)
+        a = model.score(rows).withColumnRenamed("score", "a")
+        b = loaded.score(rows).select(F.col(config.KEY).alias("_k"), F.col("score").alias("b"))
         # Null-safe, since the customers without an ID form one snapshot row of their own.
         stats = a.join(b, a[config.KEY].eqNullSafe(b["_k"])).agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d")
-        ).collect()[0]
-        out.append((name, int(stats["n"]), float(stats["d"] or 0.0),
-                    loaded_prep.feature_names == prep.feature_names))
+            F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()
+        out.append((model.name, int(stats["n"]), float(stats["d"] or 0.0),
+                    loaded.prep.feature_names == model.prep.feature_names))
     return spark.createDataFrame(out, "model string, rows_scored bigint, max_abs_diff double, "
                                       "same_features boolean")

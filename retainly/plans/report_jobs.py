@@ -121,7 +121,7 @@ def global_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vectors(spark: SparkSession, data_dir: str):
     p = common.prepared(spark, data_dir)
-    vec = p.clean.select("*", p.prep.vector(p.clean).alias("features"))
+    vec = p.prep.with_features(p.clean)
     return p, vec
 
 

@@ -120,7 +120,7 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_io.write_parquet(p.clean, f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
     csv_io.write_parquet(cleaning.null_profile(p.snapshot, clean), f"{out}/null_profile")
-    spark.createDataFrame([(p.prep.to_json(),)], "state string").write.text(f"{out}/fitted")
+    p.prep.save(f"{out}/fitted")
     p.snapshot.unpersist()
     return clean
 

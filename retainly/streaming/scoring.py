@@ -1,8 +1,8 @@
-"""Scoring new subscriber records, as one stateless projection used on batches and streams.
+"""Scoring new subscriber records, as one stateless step used on batches and streams.
 
-``score_records`` has no shuffle, join or state: fills, codes, scaling and model weights are
-literals, so the same function scores a batch table or a ``readStream`` source, and a restarted
-stream recomputes exactly the same rows.
+``score_records`` keeps no state: fills, scaling and model weights are literals, and codes come from a
+fixed dictionary table, so the same function scores a batch table or a ``readStream`` source, and a
+restarted stream recomputes exactly the same rows.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ def score_records(records: DataFrame, prep: Preprocessing, model: scoring.FixedM
                   report_time: Column) -> DataFrame:
     """Per record: probability from the fixed logistic model, tier, label, the five reason
     descriptions, report time, the tier's full playbook and a rule plan."""
-    filled = prep.fill(records)
-    vec = filled.select("*", prep.vector(filled).alias("features"))
+    vec = prep.transform(records)
     scored = scoring.with_reasons(vec, model).withColumnRenamed("_p", "churn_probability") \
         .withColumnRenamed("reasons", "_reasons")
     tier = scoring.tier_of(F.col("churn_probability"))

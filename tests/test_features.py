@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from retainly import config
@@ -33,15 +32,17 @@ def _prepared(spark, extra_contracts=()):
 
 def test_ordinal_codes_sorted_in_byte_order(spark):
     _, clean, prep = _prepared(spark, ["month-to-month", "Two year"])
-    assert prep.vocab["Contract"] == ["Month-to-month", "Two year", "month-to-month"]
-    assert prep.vocab["InternetService"] == ["DSL"]
+    known = {(r["column"], r["value"]): r["code"] for r in prep.codes.collect()}
+    assert {v: c for (f, v), c in known.items() if f == "Contract"} == {
+        "Month-to-month": 0.0, "Two year": 1.0, "month-to-month": 2.0}
+    assert {v: c for (f, v), c in known.items() if f == "InternetService"} == {"DSL": 0.0}
     codes = features.encode_ordinal(clean, prep).select("Contract").collect()
     assert {r[0] for r in codes} <= {0.0, 1.0, 2.0}
 
 
 def test_standardize_population_deviation(spark):
     df = spark.createDataFrame([("a", 0.0), ("b", 1.0), ("c", 2.0)], "customerID string, tenure double")
-    prep = Preprocessing(cleaning.Fills({}, {}), {}, {"tenure": 1.0}, {"tenure": math.sqrt(2 / 3)})
+    prep = Preprocessing(cleaning.Fills({}, {}), None, {"tenure": 1.0}, {"tenure": math.sqrt(2 / 3)})
     got = [round(r[0], 4) for r in df.select(prep.scaled("tenure", F.col("tenure"))).collect()]
     assert got == [-1.2247, 0.0, 1.2247]
 
@@ -86,14 +87,27 @@ def test_new_records_take_fills_and_unseen_codes_zero(spark):
     assert math.isclose(out[1][tenure], expected, rel_tol=1e-12)
 
 
-def test_sql_statement_matches_column_expressions(spark):
-    snap, clean, prep = _prepared(spark)
+def test_a_saved_state_encodes_alike(spark, tmp_path):
+    snap, _, prep = _prepared(spark, ["Two year"])
     coerced = cleaning.coerce_numeric(snap, keep_others=True)
-    by_columns = {r[config.KEY]: r["features"] for r in prep.transform(coerced).collect()}
-    sql = SQLTransformer(statement=prep.sql_statement()).transform(coerced)
-    by_sql = {r[config.KEY]: [r[f"f_{c}"] for c in config.FEATURES] for r in sql.collect()}
-    assert by_columns == by_sql
-    assert Preprocessing.from_json(prep.to_json()).sql_statement() == prep.sql_statement()
+    prep.save(str(tmp_path))
+    loaded = Preprocessing.load(spark, str(tmp_path))
+    encoded = [{r[config.KEY]: r["features"] for r in p.transform(coerced, [config.KEY]).collect()}
+               for p in (prep, loaded)]
+    assert encoded[0] == encoded[1] and loaded.feature_names == config.FEATURES
+
+
+def test_a_feature_may_have_more_than_a_million_values(spark):
+    n = 1_100_000
+    counts = spark.range(n).select(F.lit("Contract").alias("column"),
+                                   F.format_string("%08d", "id").alias("value"), F.lit(1).alias("n"))
+    prep = Preprocessing(cleaning.Fills({}, {}), features.ordinal_codes(counts))
+    rows = spark.createDataFrame([(f"{i:08d}",) for i in (0, 77, n - 1, n)], "Contract string")
+    for c in config.ORDINAL_FEATURES:
+        if c != "Contract":
+            rows = rows.withColumn(c, F.lit(None).cast("string"))
+    found = {r["Contract"]: r["_code_Contract"] for r in prep.with_codes(rows).collect()}
+    assert found == {"00000000": 0.0, "00000077": 77.0, f"{n - 1:08d}": n - 1.0, f"{n:08d}": None}
 
 
 def test_features_and_label(spark):

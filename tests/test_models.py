@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import random
-import tempfile
 from dataclasses import replace
 
 import numpy as np
@@ -16,8 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from retainly import config
-from retainly.operators import evaluation, models
-from retainly.operators.sampling import class_weights
+from retainly.operators import evaluation, models, trees
+from retainly.operators.sampling import block_folds, class_weights, stratified_folds
+from retainly.plans import model_jobs
 
 
 @pytest.fixture(scope="module")
@@ -43,49 +43,138 @@ def labelled(spark):
     return df.filter(F.col("customerID") < "K0300"), df.filter(F.col("customerID") >= "K0300")
 
 
-def test_logistic_solves_the_penalised_objective(spark, labelled):
+def _auc(scored):
+    return evaluation.roc_auc(scored, []).first()["auc"]
+
+
+def test_logistic_solves_the_penalised_objective(labelled):
     train, test = labelled
-    model, prep = models.fit_model(train, models.MODEL_SPECS["logistic"])
-    lr = model.stages[-1]
-    data = model.stages[1].transform(model.stages[0].transform(class_weights(train)))
-    rows = data.select("features_vec", "label", "weight").collect()
-    x = np.array([r[0].toArray() for r in rows])
-    y = np.array([r[1] for r in rows])
-    w = np.array([r[2] for r in rows])
-    coef = lr.coefficients.toArray()
-    p = 1 / (1 + np.exp(-(x @ coef + lr.intercept)))
+    (model,) = models.fit_models(train, [models.MODEL_SPECS["logistic"]])
+    rows = model.prep.transform(class_weights(train), ["label", "weight"]).collect()
+    x, y, w = (np.array([r[c] for r in rows]) for c in ("features", "label", "weight"))
+    coef, intercept = model.core.coefficients.toArray(), model.core.intercept
+    p = 1 / (1 + np.exp(-(x @ coef + intercept)))
     grad = coef + x.T @ (w * (p - y))
     assert np.max(np.abs(grad)) < 1e-2 * max(1.0, np.max(np.abs(coef)))
     assert abs(np.sum(w * (p - y))) < 1e-2
-    scored = models.score(model, test)
-    auc = evaluation.roc_auc(scored, []).collect()[0]["auc"]
-    assert auc > 0.6
-    probs = [r["score"] for r in scored.collect()]
-    assert all(0 < v < 1 for v in probs)
+    scored = model.score(test)
+    assert _auc(scored) > 0.6
+    assert all(0 < r["score"] < 1 for r in scored.collect())
 
 
-@pytest.mark.parametrize("name", ["random_forest", "gbt", "gbt_balanced"])
-def test_trees_importances_and_round_trip(spark, labelled, name):
+def test_models_score_alike_after_saving(spark, labelled, tmp_path):
     train, test = labelled
-    spec = replace(models.MODEL_SPECS[name], trees=15)
-    model, prep = models.fit_model(train, spec)
-    imp = models.feature_importances(model)
-    assert len(imp) == 19 and math.isclose(sum(imp), 1.0, rel_tol=1e-9) and min(imp) >= 0
-    path = tempfile.mkdtemp(prefix="retainly-model-")
-    models.save_model(model, prep, path)
-    loaded, loaded_prep = models.load_model(path)
-    a = {r["customerID"]: r["score"] for r in models.score(model, test).collect()}
-    b = {r["customerID"]: r["score"] for r in models.score(loaded, test).collect()}
-    assert a == b and loaded_prep.feature_names == config.FEATURES
-    assert evaluation.roc_auc(models.score(model, test), []).collect()[0]["auc"] > 0.6
-
-
-def test_cross_validation_shape(spark, labelled):
-    from retainly.operators.sampling import stratified_folds
+    specs = [models.MODEL_SPECS["logistic"],
+             *[replace(models.MODEL_SPECS[n], trees=15) for n in ("random_forest", "gbt", "gbt_balanced")]]
+    fitted = models.fit_models(train, specs)
+    for model in fitted[1:]:
+        shares = model.importances()
+        assert len(shares) == 19 and math.isclose(sum(shares), 1.0, rel_tol=1e-9) and min(shares) >= 0
+        assert _auc(model.score(test)) > 0.6
+    result = model_jobs.saved_and_loaded(spark, fitted, test, str(tmp_path)).collect()
+    assert [tuple(r) for r in result] == [(s.name, test.count(), 0.0, True) for s in specs]
+
+
+def _plain_boosting(x, y, edges, rounds, depth, step):
+    """The log-odds of each row by boosting that tries every split of every node in turn."""
+    total = np.full(len(x), math.log(y.mean() / (1 - y.mean())))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-total))
+        g, h = p - y, p * (1 - p)
+
+        def grow(rows, level):
+            def quality(some):
+                return g[some].sum() ** 2 / (h[some].sum() + trees.SHRINK)
+
+            best = (1e-9, None)
+            for f, cuts in enumerate(edges if level < depth else []):
+                for cut in cuts:
+                    low, high = rows[x[rows, f] <= cut], rows[x[rows, f] > cut]
+                    if min(h[low].sum(), h[high].sum()) >= trees.LEAST_WEIGHT:
+                        best = max(best, (quality(low) + quality(high) - quality(rows), (low, high)),
+                                   key=lambda b: b[0])
+            if best[1]:
+                for part in best[1]:
+                    grow(part, level + 1)
+            else:
+                total[rows] -= step * g[rows].sum() / (h[rows].sum() + trees.SHRINK)
+
+        grow(np.arange(len(x)), 0)
+    return total
+
+
+@pytest.mark.parametrize("rows_per_task", [1000, 150])
+def test_boosting_equals_trying_every_split(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", rows_per_task)
+    random_rows = np.random.default_rng(4)
+    x = random_rows.normal(size=(300, 3)).round(1)
+    y = (x[:, 0] * x[:, 1] + random_rows.normal(size=300) > 0).astype(float)
+    rows = spark.createDataFrame([(b, 1.0, a) for a, b in zip(x.tolist(), y.tolist(), strict=True)],
+                                 "label double, weight double, features array<double>")
+    model = trees.boost(rows, rounds=3, depth=3, step=0.3)
+    expected = _plain_boosting(x, y, trees.bin_edges(rows), 3, 3, 0.3)
+    assert np.allclose(model.probability(x), 1 / (1 + np.exp(-expected)), atol=1e-12)
+
+
+def test_cross_validation(labelled):
     train, _ = labelled
-    specs = [replace(models.MODEL_SPECS["random_forest"], trees=10), models.MODEL_SPECS["logistic"]]
-    cv = {r["model"]: r for r in
-          models.cross_validate(stratified_folds(train, k=3), specs, k=3).collect()}
-    assert set(cv) == {"random_forest", "logistic"}
-    for r in cv.values():
-        assert 0 <= r["cv_auc_mean"] <= 1 and r["cv_auc_std"] >= 0 and 0 <= r["cv_f1_mean"] <= 1
+    specs = [replace(models.MODEL_SPECS["gbt"], trees=10), models.MODEL_SPECS["logistic"]]
+    found = {r["model"]: r for r in
+             models.cross_validate(stratified_folds(train, k=3), specs, k=3).collect()}
+    assert set(found) == {"gbt", "logistic"}
+    for r in found.values():
+        assert 0.5 < r["cv_auc_mean"] <= 1 and r["cv_auc_std"] >= 0 and 0 <= r["cv_f1_mean"] <= 1
+
+
+def test_a_whole_forest_read_from_its_nodes_scores_alike(spark, labelled, tmp_path):
+    train, test = labelled
+    spec = replace(models.MODEL_SPECS["random_forest"], trees=6, depth=5)
+    (model,) = models.fit_models(train, [spec])
+    model.core.save(str(tmp_path / "forest"))
+    forest = models.forest_trees(spark, str(tmp_path / "forest"), 5)
+    encoded = model.prep.transform(test, ["label"])
+    found = sorted(r["scores"][0] for r in models.grid_scores(encoded, forest, [(6, 5)]).collect())
+    assert np.allclose(found, sorted(r["score"] for r in model.score(test).collect()))
+    table, best = model_jobs.tune_forest(spark, block_folds(train, 3), spec, (3, 6), (2, 4), {2: 1, 5: 3})
+    rows = table.collect()
+    assert [tuple(r)[:3] for r in rows if r["best"]] == [
+        (best.trees, best.depth, {1: 2, 3: 5}[best.min_rows_per_leaf])]
+    assert len(rows) == 8 and max(rows, key=lambda r: r["mean_auc"])["best"]
+
+
+def test_explanations_equal_the_closed_form(labelled):
+    train, test = labelled
+    specs = [models.MODEL_SPECS["logistic"], replace(models.MODEL_SPECS["gbt"], trees=5)]
+    clean = test.dropna()
+    for model in models.fit_models(train, specs):
+        encoded = {r[config.KEY]: np.array(r["features"])
+                   for r in model.prep.transform(clean, [config.KEY]).collect()}
+        found = {}
+        for r in models.explain(model, clean).collect():
+            found.setdefault(r[config.KEY], []).append(r)
+        assert set(found) == set(encoded)
+        for key, x in encoded.items():
+            if model.name == "logistic":
+                coef, margin = model.core.coefficients.toArray(), model.core.intercept
+                margin += x @ coef
+                parts = np.abs(1 / (1 + np.exp(-margin)) - 1 / (1 + np.exp(-(margin - x * coef))))
+            else:
+                parts = np.array(model.importances()) * (1 + np.abs(x))
+            reasons = sorted(found[key], key=lambda r: r["reason"])
+            assert [r["reason"] for r in reasons] == [1, 2, 3, 4, 5]
+            assert len({r["feature"] for r in reasons}) == 5
+            assert np.allclose([r["contribution"] for r in reasons], sorted(parts)[:-6:-1], atol=6e-5)
+
+
+def test_every_customer_is_ranked_by_a_trained_model(labelled):
+    train, test = labelled
+    (model,) = models.fit_models(train, [replace(models.MODEL_SPECS["gbt"], trees=10)])
+    rows = model_jobs.rank_customers(model, test.drop("label")).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, test.count() + 1))
+    order = [(-r["churn_proba"], r[config.KEY]) for r in rows]
+    assert order == sorted(order)
+    scores = {r[config.KEY]: r["score"] for r in model.score(test).collect()}
+    for r in rows:
+        p = scores[r[config.KEY]]
+        assert abs(r["churn_proba"] - p) < 6e-5 and r["model"] == "gbt"
+        assert r["risk_level"] == ("HIGH" if p >= 0.55 else "MEDIUM" if p >= 0.30 else "LOW")

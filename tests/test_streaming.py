@@ -35,11 +35,15 @@ def _arrivals(spark, n=60):
 
 
 @pytest.fixture(scope="module")
-def fitted():
+def fitted(spark):
+    values = ["Month-to-month", "No", "One year", "Two year"]
+    codes = spark.createDataFrame([(c, v, float(i)) for c in config.ORDINAL_FEATURES
+                                   for i, v in enumerate(values)],
+                                  "column string, value string, code double")
     prep = Preprocessing(
         Fills({"SeniorCitizen": 0.0, "tenure": 12.0, "MonthlyCharges": 50.0, "TotalCharges": 100.0},
               {c: "No" for c in config.TEXT_FEATURES}),
-        {c: ["Month-to-month", "No", "One year", "Two year"] for c in config.ORDINAL_FEATURES},
+        codes,
         {"tenure": 20.0, "MonthlyCharges": 60.0, "TotalCharges": 1000.0},
         {"tenure": 10.0, "MonthlyCharges": 20.0, "TotalCharges": 500.0})
     model = scoring.FixedModel("logistic", config.FEATURES, [f"名{i}" for i in range(19)],
