@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import cleaning, features, ingest, profiles, sampling
 from ..operators import scoring
-from ..sources import csv_io, extracts
+from ..sources import csv_files, csv_io, extracts
 from ..sources.tables import Tables
 from ..session import fresh_dir
 from . import common
@@ -69,6 +70,21 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def load_csv_folder(spark: SparkSession, folder: str, tags: DataFrame) -> DataFrame:
+    """The subscriber snapshot of a folder of CSV files; ``tags`` (src_file, source_tag) names their
+    senders. Files that cannot be loaded are listed in a table beside the snapshot."""
+    catalogue = csv_files.csv_catalogue(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    out = fresh_dir(spark, "csv-folder")
+    csv_io.write_parquet(catalogue.where("status <> 'loaded'").select(
+        "src_file", F.col("status").alias("reason")), f"{out}/rejects")
+    with extracts.all_charsets(spark):
+        cells = ingest.clean_cells(csv_files.read_csv_folder(spark, folder, catalogue))
+        first = ingest.first_row_per_customer(csv_files.with_source(cells, tags))
+        csv_io.write_parquet(first.select(*config.SNAPSHOT_COLUMNS), f"{out}/snapshot")
+    catalogue.unpersist()
+    return spark.read.parquet(f"{out}/snapshot")
+
+
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ingest.source_counts(t.extract_files, t.subscriber_rows)

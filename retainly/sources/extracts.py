@@ -20,7 +20,7 @@ UNDEFINED_IN_GBK = "[\uFFFD\uE000-\uF8FF]"
 
 
 @contextmanager
-def _all_charsets(spark: SparkSession) -> Iterator[None]:
+def all_charsets(spark: SparkSession) -> Iterator[None]:
     """Lets ``decode`` know GBK and mark bad bytes instead of failing.
 
     An expression keeps the settings it was built under, so they are needed only meanwhile.
@@ -43,7 +43,7 @@ def with_header(files: DataFrame) -> DataFrame:
     """Adds ``encoding``, the first of UTF-8, GBK and Latin-1 that strictly decodes the header
     bytes, and ``header``, their text without a byte-order mark. A missing header is empty text."""
     raw = F.coalesce(F.col("header_raw"), F.lit(b""))
-    with _all_charsets(files.sparkSession):
+    with all_charsets(files.sparkSession):
         texts = files.select("*", raw.cast("string").alias("_utf8"),
                              F.decode(raw, "GBK").alias("_gbk"),
                              F.decode(raw, "ISO-8859-1").alias("_latin"))
@@ -68,6 +68,14 @@ def _match_key(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"(?U)[\s_\-]", ""))
 
 
+def standard_names(header: Column) -> Column:
+    """The standard column that each name of a header line denotes, else 'remark'."""
+    lookup = F.create_map(*[x for c in config.STANDARD_COLUMNS
+                            for x in (F.lit(c.lower()), F.lit(c))])
+    return F.transform(F.split(header, ",", -1), lambda name: F.coalesce(
+        F.element_at(lookup, _match_key(name)), F.lit(config.REMARK)))
+
+
 def normalize_headers(files: DataFrame) -> DataFrame:
     """One row per header name of every non-empty file: the name as decoded, the standard column
     it denotes once case, white space, '_' and '-' are ignored (else 'remark'), and whether the
