@@ -6,8 +6,8 @@ All other digests go through an ordinary shuffle. Texts are read once; everythin
 checkpointed table of ids, lengths and digests.
 
 Defined cases: a null text equals an empty or blank one; of equally long texts the smallest
-``doc_id`` stays, a null one last; rows that repeat both text and ``doc_id`` are counted each and
-share their fate; an empty table gives no rows.
+``doc_id`` stays, a null one last; of rows that repeat both, one stays; an empty table gives no
+rows.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """One row for each document: doc_id, keep_id, group_size, kept and text_sha256."""
     checkpoint_dir(docs.sparkSession)
-    digests = text_digests(docs, id_col, text_col).checkpoint()
+    digests = text_digests(docs, id_col, text_col).withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()  # so that a row keeps its number
 
-    best = F.min(F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id"))
+    best = F.min(F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "row"))
     size = F.count(F.lit(1))
     candidates = digests.stat.freqItems(["text_sha256"], frequent_share).select(
         F.explode("text_sha256_freqItems").alias("text_sha256")).checkpoint()  # one list for all
@@ -57,7 +58,7 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keep_id = F.col("best.doc_id")
     return frequent.unionByName(others).select(
         "doc_id", keep_id.alias("keep_id"), "group_size",
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

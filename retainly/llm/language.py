@@ -12,7 +12,6 @@ each; without any labelled text every answer is ``und``.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +26,6 @@ from retainly.llm.corpus import ids_and_texts, in_fold, read_documents, steps
 UNKNOWN = "und"
 BLOCK = 512
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that are no letters in any language count as one kind of gap.
 _GAPS = np.isin(np.arange(256), [b for b in range(128)
                                  if b not in string.ascii_lowercase.encode()])
@@ -105,7 +103,7 @@ class LanguageModel:
         self._bits = np.array([np.log2(len(t) + 1) for t in texts.values()])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         out = [(UNKNOWN, 0.0)] * len(texts)
         if not known or not self.languages:
             return out
@@ -138,8 +136,8 @@ def language_samples(docs: DataFrame, folds: int = 5, held_out: int = 0,
                      ) -> tuple[tuple[str, str], ...]:
     """Sample text of each language in ``docs.lang``, from documents outside the held-out fold.
 
-    At most ``sample_documents`` for each language give their first ``sample_chars`` characters.
-    They are those with the smallest hash of id and text, so rare languages give all they have. Rows
+    At most ``sample_documents`` for each language give ``sample_chars`` characters each,
+    from a place that follows from the hash, as many texts may open with the same lines. They are those with the smallest hash of id and text, so rare languages give all they have. Rows
     that repeat both count once; rows without an id can't be told from held-out ones and give none.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
@@ -150,7 +148,9 @@ def language_samples(docs: DataFrame, folds: int = 5, held_out: int = 0,
         F.col("rank") <= sample_documents)
     rows = (
         usable.join(F.broadcast(chosen), ["lang", "place"])
-        .select("lang", "place", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
+        .select("lang", "place", "doc_id", F.expr(
+            f"substring(text, 1 + cast(pmod(place, greatest(length(text) - {sample_chars - 1}, 1)) as int), "
+            f"{sample_chars})").alias("text"))
         .distinct().collect()
     )
     texts: dict[str, list[str]] = {}

@@ -185,9 +185,14 @@ def _fit_curve(share: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> LineChain:
-    """A field from documents (features and lengths of lines) marked good (1) or bad (0)."""
+    """A field from documents (features and lengths of lines) marked good (1) or bad (0).
+
+    Without documents of both labels nothing can be told apart: all texts then score the share of good
+    ones, which is 1 if none is marked.
+    """
     if len({*labels.tolist()}) < 2:
-        raise ValueError("documents of both labels are needed")
+        share = min((labels.sum() + 1) / (len(labels) + 1), 1 - 1e-6)
+        return LineChain(np.zeros(3 * FEATURES + 1), np.zeros((2, 2)), (0.0, float(np.log(share / (1 - share)))))
     parts = [(lines[k:k + _TRAINING_LINES], label) for (lines, _), label in
              zip(documents, labels, strict=True) for k in range(0, len(lines), _TRAINING_LINES)]
     x, lengths = _padded([lines for lines, _ in parts])
@@ -202,8 +207,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = 4000
                 folds: int = 4, held_out: int = 2) -> LineChain:
     """Learns from at most ``sample_documents`` labelled documents outside the held-out fold.
 
-    They are those with the smallest hash of their id. Only features of their lines reach the
-    caller.
+    They are those with the smallest hash of their id; of rows that repeat an id, the first text in
+    byte order is used. Only features of their lines reach the caller.
     """
     chosen = (
         labels.where(F.col("quality").isNotNull() & ~in_fold(F.col("doc_id"), folds, held_out))
@@ -220,7 +225,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = 4000
                  pa.array([n.astype("<f4").tobytes() for _, n in found], pa.binary())],
                 ["doc_id", "quality", "lines", "lengths"])
 
-    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
+    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(
+        F.min("text").alias("text"))
     kinds = {name: texts.schema[name].dataType.simpleString() for name in ("doc_id", "quality")}
     rows = texts.select("doc_id", "quality", "text").mapInArrow(
         measure, f"doc_id {kinds['doc_id']}, quality {kinds['quality']}, lines binary, "

@@ -259,6 +259,19 @@ def test_languages_held_out(spark):
     assert {got[i]["lang_pred"] for i in (90, 91, 92)} == {"und"}
 
 
+def test_numbers_and_signs_have_no_language():
+    model = language.LanguageModel((("aa", "some words"), ("bb", "other text")))
+    assert [lang for lang, _ in model.predict(["½", "Ⅷ 12", "_ 3 ²", "é", "猫", "x"])][:3] == ["und"] * 3
+    assert "und" not in [lang for lang, _ in model.predict(["é", "猫", "x"])]
+
+
+def test_one_row_of_equal_texts_stays(spark):
+    rows = [(1, "x y"), (1, "xy"), (1, "x y"), (None, "zz"), (None, "z z"), (2, "w")]
+    found = exact_dedup.mark_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = found.where("kept").groupBy("text_sha256").count().collect()
+    assert [r["count"] for r in kept] == [1, 1, 1]
+
+
 def test_language_samples_are_bounded(spark):
     rows = [(None, f"nameless {i}", "aa") for i in range(300)]
     rows += [(1, f"often {i}", "aa") for i in range(300)] + [(2, "stored again", "bb")] * 300

@@ -33,3 +33,16 @@ def test_one_row_of_each_group_stays_whole(spark, tmp_path):
     assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(
         [(1, twice), (None, unnamed), (2, shared), (3, alone), (9, named)])
     assert docs.columns == ["doc_id", "text", "n_chars", "lang"]
+
+
+def test_all_stages_on_small_and_empty_tables(spark, tmp_path):
+    rows = [(i, f"{_text(i)}\n{_text(i + 100)}", 9, "mine") for i in range(8)]
+    schema = "doc_id long, text string, n_chars long, row_key string"
+    for name, some in (("some", rows), ("none", [])):
+        spark.createDataFrame(some, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(
+            f"{tmp_path}/{name}/labels.parquet")
+        packed = corpus_pipeline.run(spark, f"{tmp_path}/{name}")
+        assert {r["doc_id"] for r in packed.collect()} == {r[0] for r in some}
+    good = corpus_pipeline.good_documents(spark, spark.createDataFrame(rows, schema), f"{tmp_path}/some")
+    assert {r["row_key"] for r in good.collect()} == {"mine"} and good.columns[-1] == "row_key_"
