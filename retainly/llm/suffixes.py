@@ -1,8 +1,8 @@
 """Suffix-array dedup: bytes covered by a long string that also starts elsewhere are removed.
 
 Comparing all suffixes of a corpus at once is not a job for one machine, so the work is first split
-by content. Every window of ``size`` bytes picks as its anchor the string of ``ANCHOR`` bytes in it
-with the smallest hash. Equal windows pick equal anchors at equal places, so only the stretches
+by content. Every window of ``size`` bytes picks as its anchor the string in it, of a quarter of the
+length, that has the smallest hash. Equal windows pick equal anchors at equal places, so only the stretches
 around anchors that occur again can hold repeats. Stretches that are equal throughout are known by
 their digest; one of each kind goes on, with all that differ from it somewhere.
 
@@ -31,8 +31,6 @@ from pyspark.sql.types import StructType
 from retainly.llm.corpus import read_documents, steps
 from retainly.session import checkpoint_dir
 
-ANCHOR = 100
-
 _BASE = 0xD1342543DE82EF95  # odd, so it has an inverse modulo 2**64
 _STRETCH_BITS = 18  # a text is scanned in runs of so many positions; memory follows this
 _MASK = np.uint64((1 << _STRETCH_BITS) - 1)
@@ -41,6 +39,11 @@ _POWERS = np.cumprod(np.full(1 << _STRETCH_BITS, _BASE, np.uint64))
 _INVERSES = np.cumprod(np.full(1 << _STRETCH_BITS, pow(_BASE, -1, 1 << 64), np.uint64))
 
 
+def anchor_bytes(size: int) -> int:
+    """The length of an anchor among windows of ``size`` bytes."""
+    return size // 4
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
     return x ^ (x >> np.uint64(27))
@@ -49,14 +52,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def anchors(text: bytes, size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The windows of a text by their anchor, as arrays: first window, number of windows, place of
     the anchor after the first window, hash of the anchor, hash of all bytes of the windows."""
-    most = (1 << _STRETCH_BITS) - size
+    most, inner = (1 << _STRETCH_BITS) - size, anchor_bytes(size)
     for start in range(0, len(text) - size + 1, most):
         part = np.frombuffer(text, np.uint8, min(len(text) - start, most + size - 1), start)
         sums = np.concatenate([np.zeros(1, np.uint64),
                                np.cumsum(_VALUES[part] * _POWERS[:len(part)])])
-        grams = _mix((sums[ANCHOR:] - sums[:-ANCHOR]) * _INVERSES[:len(sums) - ANCHOR])
+        grams = _mix((sums[inner:] - sums[:-inner]) * _INVERSES[:len(sums) - inner])
         least = (grams & ~_MASK) | np.arange(len(grams), dtype=np.uint64)
-        width, reach = size - ANCHOR + 1, 1
+        width, reach = size - inner + 1, 1
         while 2 * reach <= width:
             least = np.minimum(least[:-reach], least[reach:])
             reach *= 2
@@ -92,10 +95,10 @@ def anchor_table(texts: DataFrame, size: int) -> DataFrame:
 def column_repeats(stretches: list[bytes], shifts: list[int], size: int) -> np.ndarray:
     """Which windows also start in another stretch, by stretch and place before the anchor.
 
-    ``shifts`` has the place of the anchor in each stretch. Column ``size - ANCHOR`` of the result
-    is the window that starts with the anchor.
+    ``shifts`` has the place of the anchor in each stretch. Column ``size - anchor_bytes(size)``
+    of the result is the window that starts with the anchor.
     """
-    count, left = len(stretches), size - ANCHOR
+    count, left = len(stretches), size - anchor_bytes(size)
     symbols = np.zeros((left + size, count), np.uint16)  # zero: the stretch has no such byte
     for i, (stretch, shift) in enumerate(zip(stretches, shifts, strict=True)):
         symbols[left - shift:left - shift + len(stretch), i] = \
@@ -130,10 +133,11 @@ def repeated_spans(texts: DataFrame, size: int, batch: int = 4096) -> DataFrame:
 
     mixed = found.where("mixed")
     kinds = mixed.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("one")).checkpoint()
-    members = mixed.join(kinds, ["anchor", "whole"])
-    equal = found.where("not mixed").unionByName(members.where("n > 1").select(found.columns))
-    chosen = members.where(F.struct("row", "first") == F.col("one")).groupBy("row").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "windows", "shift")).alias("one"),
+    ).checkpoint()
+    copies = mixed.join(kinds.where("n > 1"), ["anchor", "whole"], "left_semi")
+    equal = found.where("not mixed").unionByName(copies.select(found.columns))
+    chosen = kinds.select("anchor", "one.*").groupBy("row").agg(
         F.collect_set(F.struct("first", "windows", "shift", "anchor")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +168,7 @@ def repeated_spans(texts: DataFrame, size: int, batch: int = 4096) -> DataFrame:
         repeated = column_repeats(stretches, shift, size)
         edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (i, start), (_, stop) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        begin = np.array(first)[i] + start - (size - ANCHOR) + np.array(shift)[i]
+        begin = np.array(first)[i] + start - (size - anchor_bytes(size)) + np.array(shift)[i]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.array(row, np.int64)[i]), pa.array(begin),
              pa.array(stop - start + size - 1)], ["row", "start", "length"])
