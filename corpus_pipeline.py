@@ -2,8 +2,9 @@
 
 Each stage takes the documents that the stage before it kept, written and read again, so a lost
 executor costs one stage's work at most. All stages but the last return the columns of
-``documents``. The first one adds ``row_key``, which the dedup stages choose and drop rows by, so one
-row of each group stays also where a ``doc_id`` is missing or repeats; the string stage drops it.
+``documents``. The first one adds a last column, a key of each row, which the dedup stages choose and
+drop rows by, so one row of each group stays also where a ``doc_id`` is missing or repeats; the string
+stage drops it.
 """
 
 from __future__ import annotations
@@ -21,20 +22,26 @@ from retainly.session import fresh_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts, each with a ``row_key`` of its own."""
+    """Documents that the quality classifier accepts, each with a key of its own."""
     good = keep_good(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return good.withColumn("row_key", F.monotonically_increasing_id())
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    return good.withColumn(name, F.monotonically_increasing_id())
 
 
 def _named(docs: DataFrame) -> DataFrame:
     """The texts by a name that no two rows share: by ``doc_id``, missing ones last, then by key."""
-    name = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row_key")
+    name = F.struct(F.isnull("doc_id").alias("missing"), "doc_id",
+                    F.col(docs.columns[-1]).alias("row_key"))
     return docs.select(name.alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, marked: DataFrame, dropped: Column) -> DataFrame:
     """The rows of ``docs`` whose name is not among the dropped ones of ``marked``."""
-    return docs.join(marked.where(dropped).select("doc_id.row_key"), "row_key", "left_anti")
+    key = docs.columns[-1]
+    return docs.join(marked.where(dropped).select(F.col("doc_id.row_key").alias(key)), key,
+                     "left_anti").select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +56,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, less the strings of 400 bytes that occur again; U+FFFD stands where a cut
-    leaves a character incomplete."""
-    docs = docs.drop("row_key")
+    """All documents, less the strings of 250 bytes that occur again, about 50 short words; U+FFFD
+    stands where a cut leaves a character incomplete."""
+    docs = docs.drop(docs.columns[-1])
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = remove_repeated_strings(docs, size=400, carry=others)
+    kept = remove_repeated_strings(docs, size=250, carry=others)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     columns = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
     return kept.select(*[columns.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
