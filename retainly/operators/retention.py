@@ -157,13 +157,18 @@ def resolve_plans(targets: DataFrame, responses: DataFrame) -> DataFrame:
 
 # ---- text repair -----------------------------------------------------------------------------
 
+#: A number in groups of three digits, like 1 200 or 400 810 888. Two groups of three alone are
+#: taken for a number and a stray one, which is how stray digits mostly look.
+_NOT_GROUPED = r"(?!\d{1,2}(?:[ \t]\d{3})+[ \t]*$|\d{3}(?:[ \t]\d{3}){2,}[ \t]*$)"
+
 #: What to repair within the lines of a generated text, and why.
 _REPAIRS = [
     (r"\uFFFD", ""),  # bytes that could not be decoded
     (r"([\u4E00-\u9FFF])\1{3,}", "$1"),  # a character that got stuck
     (r"([\u4E00-\u9FFF]{2,6})\1+", "$1"),  # a word said twice
     (r"(\d%)\d+(?![\d.%])", "$1"),  # digits glued to a percentage
-    (r"(?m)(?<![\d.])(\d+)(?:[ \t]+\d{1,3})+[ \t]*$", "$1"),  # short numbers trailing another one
+    # Short numbers that trail another one at the end of a line, unless all are groups of one number.
+    (r"(?m)(?<![\d.])(?<!\d[ \t])" + _NOT_GROUPED + r"(\d+)(?:[ \t]+\d{1,3})+[ \t]*$", "$1"),
     (r"(?m)^[ \t]*(\d{1,2})[ \t]*[.、．)）][ \t]*(?!\d)", "$1. "),  # one style of list numbers
     (r"(?m)^[ \t]*([一二三四五六七八九十]{1,2})[ \t]*[、.．][ \t]*", "$1、"),  # and of headings
 ]

@@ -38,6 +38,14 @@ def test_report_ranks_tiers_and_keys(spark, small_dir):
     assert summary["ALL"] == len(rows) == sum(summary[t] for t in config.TIERS)
 
 
+def test_both_exports_are_returned(spark, small_dir):
+    rows = retention_jobs.export_warning_list(spark, small_dir).collect()
+    lists = {name: [r for r in rows if r["export"] == name] for name in ("high", "top50")}
+    assert sorted(r["rank"] for r in lists["top50"]) == list(range(1, 51))
+    assert lists["high"] and {r["risk_label"] for r in lists["high"]} == {config.TIER_LABELS["HIGH"]}
+    assert len(rows) == sum(map(len, lists.values()))
+
+
 def test_every_plan_target_gets_one_plan(spark, small_dir):
     plans = retention_jobs.batch_retention_plans(spark, small_dir).collect()
     assert 0 < len(plans) <= 10

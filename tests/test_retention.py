@@ -32,6 +32,8 @@ def test_clean_completion_repairs_noise_and_keeps_content(spark):
         "满意度 4 5 6": "满意度 4",
         "赠送积分 500\n3. 优先级：高": "赠送积分 500\n3. 优先级：高",
         "请拨打 10086": "请拨打 10086",
+        "客服热线 400 810 888": "客服热线 400 810 888",
+        "每年节省 1 200": "每年节省 1 200",
         "折扣 20%-30%": "折扣 20%-30%",
         "1.1.1.1 版本说明": "1.1.1.1 版本说明",
         " \n```\nuser": "",
