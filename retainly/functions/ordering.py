@@ -30,16 +30,19 @@ def ordered_positions(
     name: str = "pos",
     sum_cols: Sequence[str] = (),
     partitions: int | None = None,
+    peek: bool = False,
 ) -> DataFrame:
     """Adds ``name``, the 1-based row number within each group by ``order_cols``, and for each of
-    ``sum_cols`` a column ``cum_<c>`` with its inclusive running sum in that order.
+    ``sum_cols`` a column ``cum_<c>`` with its inclusive running sum in that order. With ``peek``,
+    ``next_<c>`` is its value in the group's next row, null in the last one.
 
     ``order_cols`` must make the order total within a group (end with a unique key), so that the
     result does not depend on partitioning. ``group_cols`` must have few distinct values (a label,
     a model, a column name): the offset table broadcast back has one row per partition and group.
     """
     group_cols = list(group_cols)
-    taken = [c for c in [name] + [f"cum_{c}" for c in sum_cols] if c in df.columns]
+    taken = [c for c in [name] + [f"cum_{c}" for c in sum_cols]
+             + [f"next_{c}" for c in sum_cols if peek] if c in df.columns]
     if taken:
         raise ValueError(f"output columns already exist: {taken}")
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_cols)
@@ -53,6 +56,8 @@ def ordered_positions(
         local = ranged.withColumn("_lpos", F.row_number().over(w))
         for c in sum_cols:
             local = local.withColumn(f"_lcum_{c}", F.sum(c).over(running))
+            if peek:
+                local = local.withColumn(f"_lnext_{c}", F.lead(c).over(w))
     else:
         local = (
             ranged.sortWithinPartitions(*keys)
@@ -69,6 +74,8 @@ def ordered_positions(
     if not sum_cols:
         aggs.append(F.min("_rec").alias("_first"))
     aggs += [F.sum(c).alias(f"_tot_{c}") for c in sum_cols]
+    if peek:
+        aggs += [F.max(F.when(F.col("_lpos") == 1, F.col(c))).alias(f"_head_{c}") for c in sum_cols]
     totals = local.groupBy(*part_keys).agg(*aggs)
 
     spec = Window.partitionBy(*group_cols) if group_cols else Window
@@ -77,7 +84,11 @@ def ordered_positions(
     for c in sum_cols:
         offsets = offsets.withColumn(
             f"_off_{c}", F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)))
-    offsets = offsets.drop("_cnt", *[f"_tot_{c}" for c in sum_cols])
+        if peek:  # the last row of a partition sees the first one of the group's next partition
+            offsets = offsets.withColumn(f"_after_{c}",
+                                         F.lead(f"_head_{c}").over(spec.orderBy("_pid")))
+    offsets = offsets.withColumnRenamed("_cnt", "_size").drop(
+        *[f"{part}_{c}" for c in sum_cols for part in ("_tot", "_head")])
 
     offsets = offsets.select(*[F.col(k).alias(f"_o{k}") for k in part_keys],
                              *[c for c in offsets.columns if c not in part_keys])
@@ -88,11 +99,16 @@ def ordered_positions(
         out = joined.withColumn(name, F.col("_off") + F.col("_lpos"))
         for c in sum_cols:
             out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_lcum_{c}"))
-        drop = ["_lpos"] + [f"_lcum_{c}" for c in sum_cols] + [f"_off_{c}" for c in sum_cols]
+            if peek:
+                out = out.withColumn(f"next_{c}", F.when(
+                    F.col("_lpos") == F.col("_size"), F.col(f"_after_{c}"))
+                    .otherwise(F.col(f"_lnext_{c}")))
+        drop = ["_lpos"] + [f"{part}_{c}" for c in sum_cols
+                            for part in ("_lcum", "_off", "_lnext", "_after")]
     else:
         out = joined.withColumn(name, F.col("_off") + F.col("_rec") - F.col("_first") + 1)
         drop = ["_mono", "_rec", "_first"]
-    return out.drop("_pid", "_off", *drop)
+    return out.drop("_pid", "_off", "_size", *drop)
 
 
 def global_row_number(df: DataFrame, order_cols: Sequence[Column], name: str = "rank",

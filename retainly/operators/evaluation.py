@@ -77,22 +77,16 @@ def roc_curve(scored: DataFrame, groups: Sequence[str], score: str = "score") ->
     groups = list(groups)
     counts = _score_counts(scored, groups, score)
     run = ordered_positions(counts, groups, [F.col("score").desc()], name="i",
-                            sum_cols=["pos", "neg"])
-    pts = run.select(*groups, "i", F.col("score").alias("threshold"),
-                     F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"))
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_last"),
-                                        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    prev = pts.select(*groups, (F.col("i") + 1).alias("i"), F.col("tp").alias("tp_prev"),
-                      F.col("fp").alias("fp_prev"))
-    nxt = pts.select(*groups, (F.col("i") - 1).alias("i"), F.col("tp").alias("tp_next"),
-                     F.col("fp").alias("fp_next"))
-    keys = groups + ["i"]
-    both = (pts.join(prev, keys, "left").join(nxt, keys, "left")
-            .join(F.broadcast(sizes), groups))
-    flat = ((F.col("tp_next") - 2 * F.col("tp") + F.col("tp_prev") == 0)
-            & (F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev") == 0))
-    keep = (F.col("i") == 1) | (F.col("i") == F.col("_last")) | ~F.coalesce(flat, F.lit(False))
-    kept = both.filter(keep).select(*groups, "i", "threshold", "tp", "fp", "_P", "_N")
+                            sum_cols=["pos", "neg"], peek=True)
+    sizes = counts.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    # A point lies inside an evenly stepped run if the step after it equals the step to it.
+    turns = (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg"))
+    kept = (
+        run.where((F.col("i") == 1) | F.col("next_pos").isNull() | turns)
+        .join(F.broadcast(sizes), groups)
+        .select(*groups, "i", F.col("score").alias("threshold"), F.col("cum_pos").alias("tp"),
+                F.col("cum_neg").alias("fp"), "_P", "_N")
+    )
     numbered = ordered_positions(kept, groups, [F.col("i").asc()], name="point")
     origin = sizes.select(*groups, F.lit(0).cast("long").alias("point"),
                           F.lit(None).cast("double").alias("threshold"),

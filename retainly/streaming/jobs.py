@@ -1,7 +1,8 @@
 """Structured Streaming jobs over landed arrival files.
 
 Copies of an arrival are identical in every column, so de-duplication keeps only arrival ids in
-state (no watermark: a record arriving late is still scored and still de-duplicated). Scored rows
+state (no watermark: a record arriving late is still scored and still de-duplicated). These ids grow
+for as long as the stream lives, so they are kept in RocksDB on the executors' disks. Scored rows
 go to a Parquet file sink, which together with the checkpoint gives exactly-once output across
 stops and restarts. The tier summary keeps running counts and sums in state and rewrites its
 small result table on every micro-batch.
@@ -9,6 +10,9 @@ small result table on every micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +23,25 @@ from ..operators.features import Preprocessing
 from .scoring import score_records
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk; the session's own setting comes back after.
+
+    A query reads the setting when it starts. One that goes on from a checkpoint keeps the store it
+    began with.
+    """
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def arrival_stream(spark: SparkSession, source_dir: str, schema: StructType,
                    files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -35,9 +58,10 @@ def start_scoring(spark: SparkSession, source_dir: str, schema: StructType,
     stream = arrival_stream(spark, source_dir, schema, files_per_batch)
     scored = score_records(stream.dropDuplicates(["arrival_id"]), prep, model,
                            F.to_timestamp(F.lit(report_time)))
-    return (scored.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start(output_dir))
+    with state_on_disk(spark):
+        return (scored.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", checkpoint_dir)
+                .trigger(availableNow=True).start(output_dir))
 
 
 def start_tier_summary(spark: SparkSession, source_dir: str, schema: StructType,
@@ -54,9 +78,10 @@ def start_tier_summary(spark: SparkSession, source_dir: str, schema: StructType,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(output_dir)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        return (counts.writeStream.outputMode("complete").foreachBatch(write)
+                .option("checkpointLocation", checkpoint_dir)
+                .trigger(availableNow=True).start())
 
 
 def tier_summary(counts: DataFrame) -> DataFrame:

@@ -34,6 +34,16 @@ def test_positions_and_running_sums_match_brute_force(spark):
     assert got == expected
 
 
+def test_next_values_cross_partitions(spark):
+    df, rows = _frame(spark, n=600)
+    ahead = ordered_positions(df, ["g"], [F.col("s").asc(), F.col("id").asc()], sum_cols=["v"],
+                              partitions=9, peek=True)
+    got = {r["id"]: r["next_v"] for r in ahead.collect()}
+    for g in {r[1] for r in rows}:
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        assert [got[r[0]] for r in members] == [r[3] for r in members[1:]] + [None]
+
+
 def test_global_row_number_is_a_permutation_in_order(spark):
     df, rows = _frame(spark, n=1000)
     ranked = global_row_number(df, [F.col("s").asc(), F.col("id").desc()], partitions=5)

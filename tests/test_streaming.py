@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -70,6 +71,7 @@ def test_stream_equals_batch_after_restart(spark, fitted):
     batch = score_records(arrivals.dropDuplicates(["arrival_id"]), prep, model,
                           F.to_timestamp(F.lit("2024-01-31 00:00:00"))).select(*RESULT_COLUMNS)
     assert streamed.count() == 60
+    assert glob.glob(f"{ckpt}/state/**/*.zip", recursive=True)  # RocksDB's form of a checkpoint
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
