@@ -1,10 +1,11 @@
 """Substring dedup: word sequences that an earlier document already has are cut from later ones.
 
-Every window of a fixed number of words gets a rolling Rabin-Karp hash of 64 bits. Equal windows meet
-in one task, which finds the smallest document that has them; before that, each map step settles the
-repeats it can see itself, so a passage in a third of all documents sends its hashes once for each
-step and not for each document. Neighbouring windows travel as runs. Repeated ones go back to their
-documents, where overlapping runs merge into maximal removed intervals.
+Every window of a fixed number of words gets a rolling Rabin-Karp hash of 64 bits and becomes a row.
+Spark brings equal hashes together in order of their documents, so each window sees the smallest
+document that has it. Before that, each map step settles the repeats it can see itself: a passage in a
+third of all documents sends its hashes once for each step and not for each document, and the settled
+windows travel as runs, spread over all tasks. Repeated windows go back to their documents, where they
+merge into maximal removed intervals.
 
 Defined cases: a null text has no words; a document with fewer words than a window keeps them all; a
 null ``doc_id`` comes after all others; rows that repeat a ``doc_id`` count as one document, whose
@@ -14,14 +15,13 @@ windows, the chance that any two different ones agree is about 3 in 100.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainly.llm.corpus import ids_and_texts, read_documents, steps
@@ -29,6 +29,7 @@ from retainly.llm.corpus import ids_and_texts, read_documents, steps
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LAST = np.iinfo(np.int64).max  # a null document id, after all others
+_ROWS = 100_000  # of a record batch
 
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
@@ -42,19 +43,6 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return (sums[size:] - sums[:-size]) * np.cumprod(powers)[:len(values) - size + 1]
 
 
-def _window_buckets(values: np.ndarray, size: int, buckets: int) -> np.ndarray:
-    """Where each window is settled: by the smallest hash among its shorter runs of words.
-
-    Equal windows agree on it, and neighbours mostly do, so a passage stays together.
-    """
-    inner = min(4, size)
-    least = window_hashes(values, inner)
-    least = (least ^ (least >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    least = np.lib.stride_tricks.sliding_window_view(least, size - inner + 1).min(axis=1)
-    least = (least ^ (least >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return ((least >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-
-
 def _runs(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, and the end."""
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
@@ -74,9 +62,8 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
 
     ``texts`` has doc_id, text and ``row``, which tells rows apart also where ids repeat.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in steps(batches):
             ids = rows.column("doc_id").cast(pa.int64()).fill_null(_LAST).to_numpy()
             split = [text.encode().split() for text in rows.column("text").to_pylist()]
@@ -89,87 +76,46 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
             owner = np.repeat(np.arange(len(ids)), counts)
             place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
             inside = np.flatnonzero(owner[:len(owner) - size + 1] == owner[size - 1:])
-            hashes = window_hashes(values, size)[inside]
-            bucket = _window_buckets(values, size, partitions)[inside]
+            hashes = window_hashes(values, size)[inside].view(np.int64)
             owner, place = owner[inside], place[inside]
-            if not len(hashes):
-                continue
+            names = rows.column("row").to_numpy()[owner]
             settled = _earlier(hashes, ids[owner])
-            for known, some in ((False, ~settled), (True, settled)):
-                order = np.flatnonzero(some)
-                order = order[np.argsort(bucket[order], kind="stable")]  # keeps documents' order
-                if len(order):
-                    yield _packed(known, bucket[order], ids[owner[order]],
-                                  rows.column("row").to_numpy()[owner[order]], place[order],
-                                  hashes[order])
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in batches:
-            for known, *packed in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                docs, rows, runs, first, windows, hashes = (
-                    np.frombuffer(x, kind) for x, kind in zip(packed, _KINDS, strict=True))
-                rows = np.repeat(rows, runs)
-                if known:
-                    yield _spans(rows, first, windows)
-                else:
-                    held.append((np.repeat(np.repeat(docs, runs), windows),
-                                 np.repeat(rows, windows), _places(first, windows), hashes))
-        if held:
-            docs, rows, place, hashes = map(np.concatenate, zip(*held, strict=True))
-            held.clear()
-            again = np.flatnonzero(_earlier(hashes, docs))
+            new = np.flatnonzero(~settled)
+            for k in range(0, len(new), _ROWS):
+                some = new[k:k + _ROWS]
+                yield _table(hashes[some], ids[owner[some]], names[some], place[some],
+                             np.ones(len(some), np.int32))
+            again = np.flatnonzero(settled)
             if len(again):
-                again = again[np.lexsort((place[again], rows[again]))]
-                cuts = _breaks(rows[again], place[again])
-                yield _spans(rows[again][cuts[:-1]], place[again][cuts[:-1]], np.diff(cuts))
-
+                cuts = _breaks(owner[again], place[again])
+                starts = again[cuts[:-1]]
+                yield _table(names[starts] + place[starts], None, names[starts], place[starts],
+                             np.diff(cuts))
+
+    # A settled run has no document. It comes last wherever its name leads it.
+    order = Window.partitionBy("hash").orderBy(F.col("doc").asc_nulls_last())
+    smallest = F.first("doc").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         texts.select("doc_id", "row", "text")
-        .mapInArrow(deal, "bucket int, known boolean, docs binary, rows binary, runs binary, "
-                          "first binary, windows binary, hashes binary")
-        .repartitionById(partitions, F.col("bucket"))
-        .mapInArrow(settle, "row long, first long, windows long")
+        .mapInArrow(windows, "hash long, doc long, row long, first int, windows int")
+        .withColumn("smallest", smallest)
+        .where("doc is null or doc > smallest")
+        .select("row", "first", "windows")
     )
 
 
-#: Of a bucket's documents: ids, rows and numbers of runs; of runs: first window and number of
-#: windows; of windows: hashes.
-_KINDS = ("<i8", "<i8", "<u4", "<u4", "<u4", "<u8")
-
-
-def _breaks(rows: np.ndarray, place: np.ndarray) -> np.ndarray:
+def _breaks(owner: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Where each run of neighbouring windows of a row starts, and the end."""
-    new = (rows[1:] != rows[:-1]) | (place[1:] != place[:-1] + 1)
-    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
-
+    new = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(owner)]])
 
-def _places(first: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    ends = np.cumsum(windows, dtype=np.int64)
-    return np.arange(ends[-1]) + np.repeat(first - (ends - windows), windows)
 
-
-def _spans(rows: np.ndarray, first: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x.astype(np.int64)) for x in (rows, first, windows)], ["row", "first", "windows"])
-
-
-def _packed(known: bool, bucket: np.ndarray, ids: np.ndarray, rows: np.ndarray,
-            place: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket. Windows that are settled already need no hashes."""
-    out = []
-    for a, b in pairwise(_runs(bucket).tolist()):
-        runs = _breaks(rows[a:b], place[a:b])
-        starts = a + runs[:-1]
-        docs = _runs(rows[starts])
-        parts = (ids[starts[docs[:-1]]], rows[starts[docs[:-1]]], np.diff(docs), place[starts],
-                 np.diff(runs), hashes[a:0 if known else b])
-        out.append((int(bucket[a]), known,
-                    *(x.astype(kind).tobytes() for x, kind in zip(parts, _KINDS, strict=True))))
-    kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * len(_KINDS))
+def _table(hashes: np.ndarray, docs: np.ndarray | None, rows: np.ndarray, first: np.ndarray,
+           windows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)],
-        ["bucket", "known", "docs", "rows", "runs", "first", "windows", "hashes"])
+        [pa.array(hashes), pa.nulls(len(rows), pa.int64()) if docs is None else pa.array(docs),
+         pa.array(rows), pa.array(first.astype(np.int32)), pa.array(windows.astype(np.int32))],
+        ["hash", "doc", "row", "first", "windows"])
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_id",
