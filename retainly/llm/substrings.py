@@ -1,7 +1,8 @@
 """Substring dedup: word sequences that an earlier document already has are cut from later ones.
 
 Every window of a fixed number of words gets a rolling Rabin-Karp hash of 64 bits. Equal windows meet
-in one task, which finds the smallest document that has them; before that, each map step settles the
+in one bucket, where the smallest document that has them is found. Spark sorts the buckets of a task, so
+the task holds the windows of one bucket at a time. Before that, each map step settles the
 repeats it can see itself, so a passage in a third of all documents sends its hashes once for each
 step and not for each document. Neighbouring windows travel as runs. Repeated ones go back to their
 documents, where overlapping runs merge into maximal removed intervals.
@@ -14,7 +15,6 @@ windows, the chance that any two different ones agree is about 3 in 100.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -28,6 +28,7 @@ from retainly.llm.corpus import ids_and_texts, read_documents, steps
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_BUCKETS = 4  # of a task
 _LAST = np.iinfo(np.int64).max  # a null document id, after all others
 
 
@@ -90,7 +91,7 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
             place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
             inside = np.flatnonzero(owner[:len(owner) - size + 1] == owner[size - 1:])
             hashes = window_hashes(values, size)[inside]
-            bucket = _window_buckets(values, size, partitions)[inside]
+            bucket = _window_buckets(values, size, _BUCKETS * partitions)[inside]
             owner, place = owner[inside], place[inside]
             if not len(hashes):
                 continue
@@ -105,8 +106,12 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
+        current = None
         for batch in batches:
-            for known, *packed in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            for bucket, known, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bucket != current:
+                    yield from _settled(held)
+                    current = bucket
                 docs, rows, runs, first, windows, hashes = (
                     np.frombuffer(x, kind) for x, kind in zip(packed, _KINDS, strict=True))
                 rows = np.repeat(rows, runs)
@@ -115,24 +120,31 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
                 else:
                     held.append((np.repeat(np.repeat(docs, runs), windows),
                                  np.repeat(rows, windows), _places(first, windows), hashes))
-        if held:
-            docs, rows, place, hashes = map(np.concatenate, zip(*held, strict=True))
-            held.clear()
-            again = np.flatnonzero(_earlier(hashes, docs))
-            if len(again):
-                again = again[np.lexsort((place[again], rows[again]))]
-                cuts = _breaks(rows[again], place[again])
-                yield _spans(rows[again][cuts[:-1]], place[again][cuts[:-1]], np.diff(cuts))
+        yield from _settled(held)
 
     return (
         texts.select("doc_id", "row", "text")
         .mapInArrow(deal, "bucket int, known boolean, docs binary, rows binary, runs binary, "
                           "first binary, windows binary, hashes binary")
-        .repartitionById(partitions, F.col("bucket"))
+        .repartitionById(partitions, (F.col("bucket") / _BUCKETS).cast("int"))
+        .sortWithinPartitions("bucket")
         .mapInArrow(settle, "row long, first long, windows long")
     )
 
 
+def _settled(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """The repeated windows of a bucket, whose arrays are taken out of ``held``."""
+    if not held:
+        return
+    docs, rows, place, hashes = map(np.concatenate, zip(*held, strict=True))
+    held.clear()
+    again = np.flatnonzero(_earlier(hashes, docs))
+    if len(again):
+        again = again[np.lexsort((place[again], rows[again]))]
+        cuts = _breaks(rows[again], place[again])
+        yield _spans(rows[again][cuts[:-1]], place[again][cuts[:-1]], np.diff(cuts))
+
+
 #: Of a bucket's documents: ids, rows and numbers of runs; of runs: first window and number of
 #: windows; of windows: hashes.
 _KINDS = ("<i8", "<i8", "<u4", "<u4", "<u4", "<u8")
