@@ -116,6 +116,38 @@ def test_boosting_equals_trying_every_split(spark, monkeypatch, rows_per_task):
     assert np.allclose(model.probability(x), 1 / (1 + np.exp(-expected)), atol=1e-12)
 
 
+def test_one_pass_counts_for_several_features():
+    sizes = [3, 32, 4, 32, 2, 5]
+    random_rows = np.random.default_rng(1)
+    bins = np.column_stack([random_rows.integers(0, n, 500) for n in sizes]).astype(np.uint8)
+    share = trees.Share(bins, np.arange(500) % 2.0, np.ones(500), 0.3, sizes)
+    assert sorted(f for pack in share.packs for f in pack) == [*range(6)] and len(share.packs) < 6
+    share.begin()
+    share.node = np.arange(500) % 4
+    found = share.sums(2)
+    for f in range(6):
+        for i, part in enumerate(share.derivatives):
+            plain = np.zeros((4, trees.BINS))
+            np.add.at(plain, (share.node, bins[:, f]), part)
+            assert np.allclose(found[:, f, :, i], plain)
+
+
+def test_a_forest_does_not_depend_on_jobs_for_each_tree(spark, labelled):
+    train, _ = labelled
+    rows = models.encoded_for_training(train, models.fit_on_labelled(train))
+    trees.forest(rows, 1, 3, 1, seed=7)  # stores the encoded rows
+    jobs = []
+    for count in (2, 40):
+        group = f"forest of {count}"
+        spark.sparkContext.setJobGroup(group, group)
+        found = trees.forest(rows, count, 3, 1, seed=7)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert len(found.trees.value) == count
+    assert jobs[0] == jobs[1]
+    again = trees.forest(rows, 2, 3, 1, seed=7)
+    assert np.array_equal(again.trees.value, found.trees.value[:2])
+
+
 def test_cross_validation(labelled):
     train, _ = labelled
     specs = [replace(models.MODEL_SPECS["gbt"], trees=10), models.MODEL_SPECS["logistic"]]
