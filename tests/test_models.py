@@ -132,6 +132,31 @@ def test_one_pass_counts_for_several_features():
             assert np.allclose(found[:, f, :, i], plain)
 
 
+def test_sums_follow_from_those_of_the_lighter_child():
+    random_rows = np.random.default_rng(2)
+    bins = random_rows.integers(0, 8, (400, 3)).astype(np.uint8)
+    share = trees.Share(bins, random_rows.integers(0, 2, 400).astype(float), np.full(400, 0.7), 0.1, [8] * 3)
+    share.begin()
+    above = share.sums(0)
+    share.node = (bins[:, 0] > 4).astype(np.uint16)
+    found = trees._children_sums(above, np.array([1]), share.sums(1, np.array([1])))
+    assert np.array_equal(found, share.sums(1))  # to the last bit, so equal splits stay equal
+
+
+def test_a_forest_of_few_rows_takes_one_job_and_is_the_same(spark, labelled, monkeypatch):
+    train, _ = labelled
+    rows = models.encoded_for_training(train, models.fit_on_labelled(train)).repartition(3).persist()
+    edges, found, jobs = trees.bin_edges(rows), [], []
+    for most in (1000, 10):
+        monkeypatch.setattr(trees, "ROWS_PER_TASK", most)
+        group = f"forest with {most} rows in a task"
+        spark.sparkContext.setJobGroup(group, group)
+        found.append(trees.forest(rows, 5, 6, 1, seed=7, edges=edges).trees)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert all(np.array_equal(a, b) for a, b in zip(*(vars(f).values() for f in found), strict=True))
+    assert jobs[1] - jobs[0] == 5
+
+
 def test_a_forest_does_not_depend_on_jobs_for_each_tree(spark, labelled):
     train, _ = labelled
     rows = models.encoded_for_training(train, models.fit_on_labelled(train))
