@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import config
 from ..operators import cleaning, features, ingest
 from ..operators.features import Preprocessing
 from ..sources.tables import Tables
@@ -29,9 +31,10 @@ class Prepared:
     prep: Preprocessing
 
 
-def snapshot(spark: SparkSession, data_dir: str, keep_position: bool = False) -> DataFrame:
+def snapshot(spark: SparkSession, data_dir: str, keep_position: bool = False,
+             columns: Sequence[str] = config.SNAPSHOT_COLUMNS) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ingest.snapshot(t.extract_files, t.subscriber_rows, keep_position=keep_position)
+    return ingest.snapshot(t.extract_files, t.subscriber_rows, keep_position, columns)
 
 
 def persisted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,8 @@ def prepared(spark: SparkSession, data_dir: str) -> Prepared:
     return Prepared(t, snap, clean, prep)
 
 
-def clean_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, cleaning.Fills]:
-    snap = snapshot(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def clean_snapshot(spark: SparkSession, data_dir: str, columns: Sequence[str] = config.SNAPSHOT_COLUMNS
+                   ) -> tuple[DataFrame, cleaning.Fills]:
+    """``columns`` of the clean snapshot, and the fill values of the features among them."""
+    snap = snapshot(spark, data_dir, columns=columns).persist(StorageLevel.MEMORY_AND_DISK)
     return cleaning.clean_snapshot(snap, features.snapshot_fills(snap))

@@ -109,6 +109,14 @@ def test_snapshot_keeps_first_row_per_exact_key(delivered):
     assert list(ingest.snapshot(files, rows).columns) == config.SNAPSHOT_COLUMNS
 
 
+def test_a_snapshot_of_some_columns_has_the_same_rows(delivered):
+    files, rows = delivered
+    few = ingest.snapshot(files, rows, columns=[config.KEY, "Churn", config.SOURCE])
+    whole = ingest.snapshot(files, rows).select(few.columns)
+    assert few.exceptAll(whole).isEmpty() and whole.exceptAll(few).isEmpty()
+    assert few.columns == [config.KEY, "Churn", config.SOURCE]
+
+
 def test_dedup_counts_and_source_counts(delivered):
     files, rows = delivered
     got = {r[config.KEY]: (r["src_file"], r["line_no"], r["duplicates_removed"])
