@@ -23,12 +23,17 @@ from ..session import fresh_dir
 from . import cleaning
 from .cleaning import Fills, clean_snapshot, coerce_numeric
 
+
+def _features_of(rows: DataFrame) -> list[str]:
+    return [c for c in config.FEATURES if c in rows.columns]
+
+
 def features_and_label(clean: DataFrame) -> DataFrame:
-    """Labelled rows only: key, 0/1 label and the 19 clean features in standard order."""
+    """Labelled rows only: key, 0/1 label and the clean features (19, or those at hand) in standard order."""
     return clean.filter(F.col(config.LABEL).isNotNull()).select(
         config.KEY,
         F.when(is_positive_label(F.col(config.LABEL)), 1.0).otherwise(0.0).alias("label"),
-        *config.FEATURES,
+        *_features_of(clean),
     )
 
 
@@ -127,17 +132,20 @@ def fit_preprocessing(clean: DataFrame, fills: Fills) -> Preprocessing:
 
 
 def _fit_fills(coerced: DataFrame) -> tuple[Fills, dict, DataFrame]:
-    """Fill values with what they come from: the columns' moments and (persisted) value counts."""
-    moments = cleaning.column_moments(coerced, config.FEATURES, config.NUMERIC_FEATURES)
-    counts = cleaning.value_counts(coerced, config.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fill values of the features at hand, with what they come from: the columns' moments and (persisted)
+    value counts."""
+    cols = _features_of(coerced)
+    numeric = [c for c in cols if c in config.NUMERIC_FEATURES]
+    moments = cleaning.column_moments(coerced, cols, numeric)
+    counts = cleaning.value_counts(coerced, cols).persist(StorageLevel.MEMORY_AND_DISK)
     is_number = F.col("column").isin(config.NUMERIC_FEATURES)
     found = {r["column"]: r["fill"]
-             for r in cleaning.medians_of_counts(counts.filter(is_number)).collect()}
-    medians = {c: found.get(c) for c in config.NUMERIC_FEATURES}
+             for r in (cleaning.medians_of_counts(counts.filter(is_number)).collect() if numeric else ())}
+    medians = {c: found.get(c) for c in numeric}
     found = {r["column"]: r["fill"]
              for r in cleaning.modes_of_counts(counts.filter(~is_number)).collect()}
-    modes = {c: found.get(c) for c in config.TEXT_FEATURES}
-    return Fills(medians, modes, {c: moments[c]["missing"] for c in config.FEATURES}), moments, counts
+    modes = {c: found.get(c) for c in cols if c not in numeric}
+    return Fills(medians, modes, {c: moments[c]["missing"] for c in cols}), moments, counts
 
 
 def snapshot_fills(rows: DataFrame) -> Fills:
