@@ -319,9 +319,12 @@ def observed_reason_codes(contract: Column, charge: Column, internet: Column, te
     return F.when(F.size(fired) > 0, fired).otherwise(F.array(F.lit("other")))
 
 
+#: The features that observed reasons come from.
+OBSERVED_COLUMNS = ["Contract", "MonthlyCharges", "InternetService", "TechSupport", "OnlineSecurity",
+                    "DeviceProtection"]
+
+
 def observed_reasons(labelled: DataFrame) -> DataFrame:
-    codes = observed_reason_codes(F.col("Contract"), F.col("MonthlyCharges"),
-                                  F.col("InternetService"), F.col("TechSupport"),
-                                  F.col("OnlineSecurity"), F.col("DeviceProtection"))
+    codes = observed_reason_codes(*map(F.col, OBSERVED_COLUMNS))
     return labelled.select(config.KEY, "label", F.when(F.col("label") == 1.0, codes).otherwise(
         F.array().cast("array<string>")).alias("reason_codes"))
