@@ -19,6 +19,8 @@ from retainly.operators import evaluation, models, trees
 from retainly.operators.sampling import block_folds, class_weights, stratified_folds
 from retainly.plans import model_jobs
 
+from . import helpers
+
 
 @pytest.fixture(scope="module")
 def labelled(spark):
@@ -235,3 +237,13 @@ def test_every_customer_is_ranked_by_a_trained_model(labelled):
         p = scores[r[config.KEY]]
         assert abs(r["churn_proba"] - p) < 6e-5 and r["model"] == "gbt"
         assert r["risk_level"] == ("HIGH" if p >= 0.55 else "MEDIUM" if p >= 0.30 else "LOW")
+
+
+def test_models_read_stored_rows_instead_of_merging_extracts_again(spark, tmp_path):
+    rows = [helpers.subscriber("a.csv", i, f"K{i}", Churn="Yes" if i % 3 else "No") for i in range(30)]
+    helpers.rows_frame(spark, rows).write.parquet(str(tmp_path / "subscriber_rows.parquet"))
+    helpers.files_frame(spark, [("a.csv", "crm", 1, helpers.header(helpers.STANDARD_HEADER))]) \
+        .write.parquet(str(tmp_path / "extract_files.parquet"))
+    data = model_jobs.modeling_data(spark, str(tmp_path))
+    assert data.count() == 30
+    assert data.inputFiles() and not any("subscriber_rows" in f for f in data.inputFiles())

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from retainly.functions import ordering
 from retainly.functions.ordering import global_row_number, ordered_positions
 
 
@@ -56,3 +57,14 @@ def test_global_row_number_is_a_permutation_in_order(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, g string")
     assert ordered_positions(df, ["g"], [F.col("id").asc()]).count() == 0
+
+
+def test_few_rows_take_few_tasks(spark, monkeypatch):
+    df, rows = _frame(spark, n=900)
+    order = [F.col("s").asc(), F.col("id").asc()]
+    for size, ranges in ((1000, 1), (300, 3), (299, 4)):
+        monkeypatch.setattr(ordering, "ROWS_PER_RANGE", size)
+        assert ordering.range_count(df) == ranges
+        ranked = ordered_positions(df, [], order, sum_cols=["v"], partitions=ranges)
+        assert ranked.rdd.getNumPartitions() == ranges
+        assert ranked.agg(F.max("cum_v")).first()[0] == sum(r[3] for r in rows)
