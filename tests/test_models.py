@@ -225,6 +225,18 @@ def test_explanations_equal_the_closed_form(labelled):
             assert np.allclose([r["contribution"] for r in reasons], sorted(parts)[:-6:-1], atol=6e-5)
 
 
+def test_rows_of_one_customer_are_explained_apart(labelled):
+    train, test = labelled
+    (model,) = models.fit_models(train, [models.MODEL_SPECS["logistic"]])
+    clean = test.dropna().orderBy(config.KEY).limit(2)
+    same = clean.withColumn(config.KEY, F.lit("K"))
+
+    def reasons(rows):
+        return sorted(tuple(r)[2:] for r in models.explain(model, rows).collect())
+
+    assert reasons(same) == reasons(clean) and len(reasons(same)) == 10
+
+
 def test_every_customer_is_ranked_by_a_trained_model(labelled):
     train, test = labelled
     (model,) = models.fit_models(train, [replace(models.MODEL_SPECS["gbt"], trees=10)])
