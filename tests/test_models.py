@@ -77,6 +77,14 @@ def test_models_score_alike_after_saving(spark, labelled, tmp_path):
     assert [tuple(r) for r in result] == [(s.name, test.count(), 0.0, True) for s in specs]
 
 
+def test_each_row_is_compared_with_itself_after_loading(spark, labelled, tmp_path):
+    train, test = labelled
+    fitted = models.fit_models(train, [models.MODEL_SPECS["logistic"]])
+    rows = test.withColumn(config.KEY, F.lit("K"))
+    (found,) = model_jobs.saved_and_loaded(spark, fitted, rows, str(tmp_path)).collect()
+    assert tuple(found) == ("logistic", test.count(), 0.0, True)
+
+
 def _plain_boosting(x, y, edges, rounds, depth, step):
     """The log-odds of each row by boosting that tries every split of every node in turn."""
     total = np.full(len(x), math.log(y.mean() / (1 - y.mean())))
